@@ -27,7 +27,7 @@ VOUCHER_CONTENT = (
     "我们将你们两个帮派名中增加数字号码，为此我们为您赠上【帮派改名卡】。"
 )
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+_EPOCH_TEXT = "1970-01-01 00:00:00"
 
 
 def col_of(c) -> Column:
@@ -62,7 +62,7 @@ def truncated(value) -> Column:
 
 def epoch_millis(ts) -> Column:
     """Epoch milliseconds of a wall-clock (NTZ) timestamp read as UTC."""
-    return F.timestamp_diff("MILLISECOND", _EPOCH, col_of(ts))
+    return F.timestamp_diff("MILLISECOND", F.lit(_EPOCH_TEXT).cast("timestamp_ntz"), col_of(ts))
 
 
 def plus_days(ts, days: int) -> Column:
