@@ -99,6 +99,7 @@ def read_published(spark: SparkSession, target: str, table: str, unit=("primary_
     return spark.read.option("basePath", base).parquet(*paths)
 
 
+
 def run_merge(
     spark: SparkSession,
     location: str,
@@ -127,7 +128,7 @@ def run_merge(
         result = rules.apply_policy(policy_for(t), t, shards, todo, options)
         path = f"{attempt}/{t}"
         result.out.write.mode("errorifexists").partitionBy(*unit).parquet(path)
-        back = spark.read.parquet(path) if path_exists(spark, path) else result.out.limit(0)
+        back = spark.read.schema(result.out.schema).parquet(path)
         written[t] = back.select(*result.out.columns)
         merged[t] = rules.Merged(written[t], result.dropped, result.generated)
 
