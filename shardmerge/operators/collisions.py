@@ -63,8 +63,13 @@ def suffix_repeated_names(
         .where((F.col(POSITION) > 0) & (F.col("_upto") >= 2))
         .select(*unit, "_key", POSITION, F.lit(True).alias("_dup"))
     )
-    marked = keyed.join(repeated, [*unit, "_key", POSITION], "left")
-    renamed = F.coalesce(F.col("_dup"), F.lit(False)) & (F.col(server) == F.col(SHARD_COLUMN))
+    # Only rows of later shards carrying their own server number can change,
+    # so only those are shuffled for the join; the rest pass straight through.
+    can_change = F.coalesce((F.col(POSITION) > 0) & (F.col(server) == F.col(SHARD_COLUMN)) & F.col("_key").isNotNull(), F.lit(False))
+    candidates = keyed.where(can_change).join(repeated, [*unit, "_key", POSITION], "left")
+    unchanged = keyed.where(~can_change).withColumn("_dup", F.lit(None).cast("boolean"))
+    marked = candidates.unionByName(unchanged)
+    renamed = F.coalesce(F.col("_dup"), F.lit(False))
     return marked.select(
         *[
             F.when(renamed, server_suffix(F.col(c), F.col(SHARD_COLUMN))).otherwise(F.col(c)).alias(c) if c == name else F.col(c)
