@@ -67,20 +67,6 @@ def group_prize_pool_skips(spark: SparkSession, location: str) -> DataFrame:
     return fold_pools(latest_rows(shards.table("money_tree_reward")), m).skipped
 
 
-def _key_repeats(rows: DataFrame, table: str, key: str, unit=G, first="least_shard", last="greatest_shard") -> DataFrame:
-    return (
-        rows.where(F.col(key).isNotNull())
-        .groupBy(*unit, F.col(key).cast("string").alias("key_value"))
-        .agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.min(SHARD_COLUMN).cast("int").alias(first),
-            F.max(SHARD_COLUMN).cast("int").alias(last),
-        )
-        .where(F.col("row_count") >= 2)
-        .select(*unit, F.lit(table).alias("table_name"), "key_value", "row_count", first, last)
-    )
-
-
 def group_relation_id_conflicts(spark: SparkSession, location: str) -> DataFrame:
     """Relation ids that still clash after shard k moves by k × 20,000,000."""
     shards, m = _setup(spark, location)
@@ -100,11 +86,24 @@ def group_key_conflicts(spark: SparkSession, location: str) -> DataFrame:
     """Player, guild, gold-log and account keys held by two or more rows when
     all of a group's shards are appended unchanged."""
     shards, m = _setup(spark, location)
-    parts = [
-        _key_repeats(m.attach(shards.table(t)), t, k)
-        for t, k in (("player", "id"), ("tong", "id"), ("wealth", "id"), ("account", "username"))
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    keys = reduce(
+        DataFrame.unionByName,
+        [
+            m.attach(shards.table(t)).where(F.col(k).isNotNull()).select(
+                *G, F.lit(t).alias("table_name"), F.col(k).cast("string").alias("key_value"), SHARD_COLUMN
+            )
+            for t, k in (("player", "id"), ("tong", "id"), ("wealth", "id"), ("account", "username"))
+        ],
+    )
+    return (
+        keys.groupBy(*G, "table_name", "key_value")
+        .agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.min(SHARD_COLUMN).cast("int").alias("least_shard"),
+            F.max(SHARD_COLUMN).cast("int").alias("greatest_shard"),
+        )
+        .where(F.col("row_count") >= 2)
+    )
 
 
 def approx_distinct_names_by_group(spark: SparkSession, location: str) -> DataFrame:

@@ -34,32 +34,44 @@ MERGED_KEYS = (
 )
 
 
-def _count(df: DataFrame | None, unit, name: str) -> DataFrame | None:
-    if df is None:
-        return None
-    return df.groupBy(*unit).agg(F.count(F.lit(1)).alias(name))
-
-
 def key_repeats(merged: DataFrame, unit, table: str, key: str) -> DataFrame:
-    """Key values held by two or more rows of a merged table, with the least
+    """Key values held by two or more rows of one merged table, with the least
     and greatest source shard."""
+    return _repeats(_keys(merged, unit, table, key), unit)
+
+
+def _keys(merged: DataFrame, unit, table: str, key: str) -> DataFrame:
+    return merged.where(F.col(key).isNotNull()).select(
+        *unit, F.lit(table).alias("table_name"), F.col(key).cast("string").alias("key_value"), SHARD_COLUMN
+    )
+
+
+def _repeats(keys: DataFrame, unit) -> DataFrame:
     return (
-        merged.where(F.col(key).isNotNull())
-        .groupBy(*unit, F.col(key).cast("string").alias("key_value"))
+        keys.groupBy(*unit, "table_name", "key_value")
         .agg(
             F.count(F.lit(1)).alias("row_count"),
             F.min(SHARD_COLUMN).cast("int").alias("first_shard"),
             F.max(SHARD_COLUMN).cast("int").alias("last_shard"),
         )
         .where(F.col("row_count") >= 2)
-        .select(*unit, F.lit(table).alias("table_name"), "key_value", "row_count", "first_shard", "last_shard")
     )
 
 
 def merged_key_conflicts(merged: dict, unit) -> DataFrame:
-    """Key repeats over the merged tables in ``merged`` (name → DataFrame)."""
-    parts = [key_repeats(merged[t], unit, t, k) for t, k in MERGED_KEYS if t in merged]
-    return reduce(DataFrame.unionByName, parts)
+    """Key repeats over the merged tables in ``merged`` (name → DataFrame).
+
+    The keys of all tables are tagged and unioned first, so one aggregation
+    (one shuffle) covers every table.
+    """
+    keys = [_keys(merged[t], unit, t, k) for t, k in MERGED_KEYS if t in merged]
+    return _repeats(reduce(DataFrame.unionByName, keys), unit)
+
+
+def _tagged(df: DataFrame | None, unit, table: str, kind) -> DataFrame | None:
+    if df is None:
+        return None
+    return df.select(*unit, F.lit(table).alias("table_name"), (kind if not isinstance(kind, str) else F.lit(kind)).alias("_kind"))
 
 
 def table_accounts(shards: Shards, m: Membership, tables=SHARD_TABLES, options: rules.Options = rules.Options(), merged: dict | None = None) -> DataFrame:
@@ -67,34 +79,34 @@ def table_accounts(shards: Shards, m: Membership, tables=SHARD_TABLES, options:
     the other positions (``rows_b``), ``rows_in``, ``dropped``, ``generated``
     and ``rows_out`` of the merge result.
 
-    ``merged`` optionally supplies the already computed :class:`Merged` per
-    table, so the output counts can come from written data.
+    Input, dropped, generated and output rows of every table are tagged and
+    unioned, then counted in one aggregation; partial aggregation reduces each
+    scan to a handful of rows before the only shuffle. ``merged`` optionally
+    supplies the already computed :class:`Merged` per table, so the output
+    counts can come from written data.
     """
     unit = list(m.unit)
     parts = []
     for t in tables:
-        policy = policy_for(t)
-        result = merged[t] if merged and t in merged else rules.apply_policy(policy, t, shards, m, options)
-        attached = m.attach(shards.table(t))
-        inputs = attached.groupBy(*unit).agg(
-            F.count(F.when(F.col(POSITION) == 0, 1)).alias("rows_a"),
-            F.count(F.when(F.col(POSITION) > 0, 1)).alias("rows_b"),
-        )
-        row = m.units().select(*unit)
-        for c in [inputs, _count(result.dropped, unit, "dropped"), _count(result.generated, unit, "generated"), _count(result.out, unit, "rows_out")]:
-            if c is not None:
-                row = row.join(c, unit, "left")
-        cols = ["rows_a", "rows_b", "dropped", "generated", "rows_out"]
-        present = set(row.columns)
-        parts.append(
-            row.select(
-                *unit,
-                F.lit(t).alias("table_name"),
-                F.lit(policy).alias("policy"),
-                *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) if c in present else F.lit(0).cast("bigint").alias(c) for c in cols],
-            )
-        )
-    out = reduce(DataFrame.unionByName, parts)
+        result = merged[t] if merged and t in merged else rules.apply_policy(policy_for(t), t, shards, m, options)
+        side = F.when(F.col(POSITION) == 0, F.lit("rows_a")).otherwise(F.lit("rows_b"))
+        parts.append(_tagged(m.attach(shards.table(t)), unit, t, side))
+        for df, kind in ((result.dropped, "dropped"), (result.generated, "generated"), (result.out, "rows_out")):
+            tagged = _tagged(df, unit, t, kind)
+            if tagged is not None:
+                parts.append(tagged)
+    kinds = ["rows_a", "rows_b", "dropped", "generated", "rows_out"]
+    counts = reduce(DataFrame.unionByName, parts).groupBy(*unit, "table_name").agg(
+        *[F.count(F.when(F.col("_kind") == k, 1)).alias(k) for k in kinds]
+    )
+    policies = F.create_map(*[x for t in tables for x in (F.lit(t), F.lit(policy_for(t)))])
+    grid = m.units().select(*unit, F.explode(F.array(*[F.lit(t) for t in tables])).alias("table_name"))
+    out = grid.join(counts, [*unit, "table_name"], "left").select(
+        *unit,
+        "table_name",
+        policies[F.col("table_name")].alias("policy"),
+        *[F.coalesce(F.col(k), F.lit(0)).cast("bigint").alias(k) for k in kinds],
+    )
     return out.withColumn("rows_in", F.col("rows_a") + F.col("rows_b"))
 
 
@@ -154,7 +166,7 @@ def merge_readiness_report(spark: SparkSession, location: str) -> DataFrame:
         "fashion_orphans": orphans,
         "key_conflicts": key_conflicts(spark, location),
     }
-    out = m.units().select(*U)
-    for name, df in metrics.items():
-        out = out.join(_count(df, U, name), U, "left")
+    tagged = reduce(DataFrame.unionByName, [df.select(*U, F.lit(n).alias("_metric")) for n, df in metrics.items()])
+    counts = tagged.groupBy(*U).agg(*[F.count(F.when(F.col("_metric") == n, 1)).alias(n) for n in metrics])
+    out = m.units().select(*U).join(counts, U, "left")
     return out.select(*U, *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in metrics])

@@ -182,7 +182,12 @@ class MergePlan:
             .join(clock, "root_server", "left")
             .select("root_server", F.col("server").alias(SHARD_COLUMN), POSITION, AS_OF)
         )
-        return Membership(members, GROUP_UNIT, 2 * self.rows + 1, include_unplanned=True)
+        # One row per server: materialise it once in the shared checkpoint
+        # folder so the recursive walk is not repeated by every join using it.
+        from shardmerge.session import shared_dir
+
+        shared_dir(self.plan.sparkSession)
+        return Membership(members.checkpoint(eager=True), GROUP_UNIT, 2 * self.rows + 1, include_unplanned=True)
 
 
 def load_plan(spark: SparkSession, location: str) -> MergePlan:
