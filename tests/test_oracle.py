@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the rows the SQL returns."""
+"""Every job that has DuckDB SQL returns exactly the rows that SQL returns."""
 
 from __future__ import annotations
 
