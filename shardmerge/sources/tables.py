@@ -134,3 +134,34 @@ class Shards:
     def shard_rows(self, name: str, shard_id) -> DataFrame:
         """The rows of one server, with its ``shard_id`` column dropped."""
         return self.table(name).where(F.col(SHARD_COLUMN) == F.lit(shard_id)).drop(SHARD_COLUMN)
+
+
+def stack_shards(frames: dict) -> DataFrame:
+    """Stack per-server copies of one table (server id → DataFrame) into one
+    table with a leading ``shard_id`` column.
+
+    Columns are matched by name, never by position. A column missing from one
+    server, an extra column, or a column whose type differs fails the stack
+    with an error naming the server, so no server is merged into the wrong
+    columns.
+    """
+    if not frames:
+        raise ValueError("no shard tables to stack")
+    items = sorted(frames.items())
+    first_id, first = items[0]
+    expected = {f.name: f.dataType for f in first.schema.fields if f.name != SHARD_COLUMN}
+    parts = []
+    for server, df in items:
+        got = {f.name: f.dataType for f in df.schema.fields if f.name != SHARD_COLUMN}
+        missing = sorted(set(expected) - set(got))
+        extra = sorted(set(got) - set(expected))
+        mismatched = sorted(c for c in set(expected) & set(got) if expected[c] != got[c])
+        if missing or extra or mismatched:
+            raise ValueError(
+                f"server {server} does not match server {first_id}: missing {missing}, extra {extra}, type differs {mismatched}"
+            )
+        parts.append(df.select(F.lit(server).cast("int").alias(SHARD_COLUMN), *[F.col(c) for c in expected]))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
