@@ -36,9 +36,11 @@ def tag_source(rows: DataFrame, after: str, name: str = "server_id", source: str
     return rows.select(*out)
 
 
-# Hash buckets per shard used to number rows in parallel. It is part of the
-# numbering, so changing it changes which row receives which number.
-REKEY_BUCKETS = 512
+# Rows per hash bucket when numbering a shard in parallel: a shard with N rows
+# is split into ceil(N / REKEY_BUCKET_ROWS) buckets. The bucket count depends
+# only on the data, so reruns agree; changing this constant changes which row
+# receives which number.
+REKEY_BUCKET_ROWS = 1_000_000
 
 
 @dataclass
@@ -52,21 +54,27 @@ def rekey_sequential(
     id_col: str = "id",
     order_by=("create_time", "id"),
     old_id: str = "old_id",
-    buckets: int = REKEY_BUCKETS,
+    bucket_rows: int = REKEY_BUCKET_ROWS,
 ) -> Rekeyed:
     """Give every row of each shard the id ``<shard>0<n>`` with n = 1..N dense.
 
     A global ``row_number`` would put a whole shard into one task. Instead each
-    row goes to one of ``buckets`` hash buckets of its shard (a function of its
-    old id only, so the result does not depend on partitioning), rows are
+    shard is split into ``ceil(N / bucket_rows)`` hash buckets of its old id
+    (so the result depends on the data only, never on partitioning), rows are
     numbered inside their bucket by ``order_by``, and each bucket adds the row
     count of the buckets before it, taken from a small per-bucket count table.
-    Two runs on the same input give the same ids.
+    A shard holding a third of all rows is thus numbered by many tasks of
+    bounded size. Two runs on the same input give the same ids.
 
     ``check`` has one row per shard with the row counts before and after and
     whether the new numbers are exactly 1..N.
     """
-    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(F.col(id_col)), F.lit(buckets)).cast("int"))
+    shard_sizes = rows.groupBy(SHARD_COLUMN).agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(bucket_rows))).cast("long").alias("_buckets")
+    )
+    bucketed = rows.join(shard_sizes, SHARD_COLUMN).withColumn(
+        "_bucket", F.pmod(F.xxhash64(F.col(id_col)), F.col("_buckets")).cast("long")
+    )
     sizes = bucketed.groupBy(SHARD_COLUMN, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.partitionBy(SHARD_COLUMN).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.withColumn("_start", F.coalesce(F.sum("_size").over(before), F.lit(0)))
