@@ -165,7 +165,10 @@ def run_merge(
 
 
 def _target(spark: SparkSession, location: str, job: str, target: str | None) -> str:
-    return target or default_output(spark, location, job)
+    if target:
+        return target
+    present = [t for t in SHARD_TABLES if path_exists(spark, f"{location.rstrip('/')}/{t}.parquet") or path_exists(spark, f"{location.rstrip('/')}/{t}")]
+    return default_output(spark, location, job, tables=["merge_plan", *present])
 
 
 def merge_servers(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:

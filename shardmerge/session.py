@@ -53,24 +53,29 @@ def shared_dir(spark: SparkSession) -> str:
     raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
-def input_fingerprint(spark: SparkSession, location: str) -> str:
-    """Digest of the input files' paths, sizes and modification times, and
-    of the library version, so default output folders differ per input."""
+def input_fingerprint(spark: SparkSession, location: str, tables=None) -> str:
+    """Digest of the input files' paths, sizes and modification times (of the
+    given tables only, when named) and of the library version, so default
+    output folders differ per input. Only file metadata is listed."""
+    from shardmerge.sources.tables import table_path
+
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    digest = hashlib.sha256(f"{shardmerge.__version__}|{fs.makeQualified(path).toString()}".encode())
-    files = fs.listFiles(path, True)
+    root = jvm.org.apache.hadoop.fs.Path(location)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    digest = hashlib.sha256(f"{shardmerge.__version__}|{fs.makeQualified(root).toString()}".encode())
+    paths = [jvm.org.apache.hadoop.fs.Path(table_path(spark, location, t)) for t in tables] if tables else [root]
     entries = []
-    while files.hasNext():
-        f = files.next()
-        entries.append(f"{f.getPath().toString()}|{f.getLen()}|{f.getModificationTime()}")
+    for path in paths:
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            f = files.next()
+            entries.append(f"{f.getPath().toString()}|{f.getLen()}|{f.getModificationTime()}")
     for e in sorted(entries):
         digest.update(e.encode())
     return digest.hexdigest()[:16]
 
 
-def default_output(spark: SparkSession, location: str, job: str) -> str:
+def default_output(spark: SparkSession, location: str, job: str, tables=None) -> str:
     """Deterministic output folder of ``job`` on ``location`` inside the shared
     folder; a rerun on the same inputs finds its earlier output and state."""
-    return f"{shared_dir(spark)}/shardmerge/{job}-{input_fingerprint(spark, location)}"
+    return f"{shared_dir(spark)}/shardmerge/{job}-{input_fingerprint(spark, location, tables)}"

@@ -14,12 +14,14 @@ the new files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardmerge.plans.topology import load_plan
 from shardmerge.session import default_output
-from shardmerge.sources.tables import SHARD_COLUMN, stream_table
+from shardmerge.sources.tables import SHARD_COLUMN, path_exists, stream_table
 
 
 def _routing(spark: SparkSession, location: str) -> DataFrame:
@@ -49,7 +51,7 @@ def _run_to_sink(routed: DataFrame, target: str, query_name: str) -> None:
 def stream_wealth_to_root(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Route every gold-log row, unchanged and not re-keyed, to its root's
     merged log; late and out-of-order rows are kept."""
-    target = target or default_output(spark, location, "stream-wealth-to-root")
+    target = target or default_output(spark, location, "stream-wealth-to-root", tables=("merge_plan", "wealth"))
     stream = stream_table(spark, location, "wealth")
     _run_to_sink(_route(stream, _routing(spark, location)), target, "wealth_to_root")
     out = spark.read.parquet(f"{target}/table")
@@ -59,7 +61,7 @@ def stream_wealth_to_root(spark: SparkSession, location: str, target: str | None
 def stream_inbox_to_root(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Route inbox rows to their root's merged inbox, dropping blank ('')
     recipients; NULL recipients and repeated rows stay."""
-    target = target or default_output(spark, location, "stream-inbox-to-root")
+    target = target or default_output(spark, location, "stream-inbox-to-root", tables=("merge_plan", "letters_player"))
     stream = stream_table(spark, location, "letters_player")
     kept = stream.where(F.col("player_id").isNull() | (F.col("player_id") != ""))
     _run_to_sink(_route(kept, _routing(spark, location)), target, "inbox_to_root")
@@ -73,11 +75,12 @@ def stream_wealth_id_conflicts(spark: SparkSession, location: str, target: str |
 
     The running aggregation keeps one state entry per (root, id) in the
     checkpointed state store; each micro-batch writes the entries it changed
-    that now clash to ``target/updates/batch=<n>`` (a replayed batch overwrites
-    its own folder, so output stays exactly-once). The current answer is the
-    latest update per key.
+    that now clash to its own folder ``target/updates/batch=<n>/attempt=<id>``.
+    A batch replayed after a restart writes the same rows again under a new
+    attempt, and nothing is ever deleted; the current answer is the latest
+    batch's update per key, so repeats of a batch do not change it.
     """
-    target = target or default_output(spark, location, "stream-wealth-id-conflicts")
+    target = target or default_output(spark, location, "stream-wealth-id-conflicts", tables=("merge_plan", "wealth"))
     stream = stream_table(spark, location, "wealth")
     routed = _route(stream.select(SHARD_COLUMN, "id"), _routing(spark, location))
     counts = routed.groupBy("root_server", "id").agg(
@@ -89,7 +92,7 @@ def stream_wealth_id_conflicts(spark: SparkSession, location: str, target: str |
         clashing = batch.where(F.size("_shards") >= 2).select(
             "root_server", "id", F.size("_shards").cast("int").alias("shard_count"), "row_count"
         )
-        clashing.write.mode("overwrite").parquet(f"{updates}/batch={batch_id}")
+        clashing.write.mode("errorifexists").parquet(f"{updates}/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
     query = (
         counts.writeStream.outputMode("update")
@@ -100,8 +103,6 @@ def stream_wealth_id_conflicts(spark: SparkSession, location: str, target: str |
         .start()
     )
     query.awaitTermination()
-    from shardmerge.sources.tables import path_exists
-
     if not path_exists(spark, updates):
         return spark.createDataFrame([], "root_server int, id string, shard_count int, row_count bigint")
     history = spark.read.parquet(updates)
