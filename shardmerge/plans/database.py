@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from shardmerge.plans import rules
 from shardmerge.plans.policies import policy_for
-from shardmerge.plans.reports import merged_key_conflicts, table_accounts
+from shardmerge.plans.reports import MERGED_KEYS, merged_key_conflicts, table_accounts
 from shardmerge.plans.topology import Membership, load_plan
 from shardmerge.session import default_output
 from shardmerge.sources.tables import SHARD_TABLES, Shards, list_shard_tables, path_exists
@@ -99,6 +99,12 @@ def read_published(spark: SparkSession, target: str, table: str, unit=("primary_
     return spark.read.option("basePath", base).parquet(*paths)
 
 
+def _write_staged(spark: SparkSession, df: DataFrame, path: str, unit) -> DataFrame:
+    """Write ``df`` partitioned by unit to a new folder and read it back with
+    its own schema (a table without rows leaves no part files)."""
+    df.write.mode("errorifexists").partitionBy(*unit).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
 
 def run_merge(
     spark: SparkSession,
@@ -126,15 +132,18 @@ def run_merge(
     merged = {}
     for t in names:
         result = rules.apply_policy(policy_for(t), t, shards, todo, options)
-        path = f"{attempt}/{t}"
-        result.out.write.mode("errorifexists").partitionBy(*unit).parquet(path)
-        back = spark.read.schema(result.out.schema).parquet(path)
-        written[t] = back.select(*result.out.columns)
-        merged[t] = rules.Merged(written[t], result.dropped, result.generated)
+        written[t] = _write_staged(spark, result.out, f"{attempt}/{t}", unit)
+        removed = None
+        if result.dropped is not None:
+            # Rows a rule removes are kept whole in a quarantine next to the
+            # merged table, and the reconciliation counts them from there.
+            removed = _write_staged(spark, result.dropped.select(*result.out.columns), f"{attempt}/_removed/{t}", unit)
+        merged[t] = rules.Merged(written[t], removed, result.generated)
 
     accounts = table_accounts(shards, todo, names, options, merged=merged)
     expected = accounts.withColumn("_balanced", F.col("rows_in") - F.col("dropped") + F.col("generated") == F.col("rows_out"))
-    conflicts = merged_key_conflicts(written, unit).groupBy(*unit).agg(F.count(F.lit(1)).alias("conflicting_keys"))
+    keys_of = [(t, ("username", "server_id")) if t == "account" and options.tag_accounts else (t, k) for t, k in MERGED_KEYS]
+    conflicts = merged_key_conflicts(written, unit, keys_of).groupBy(*unit).agg(F.count(F.lit(1)).alias("conflicting_keys"))
     status = (
         expected.groupBy(*unit)
         .agg(F.count(F.lit(1)).cast("int").alias("tables_written"), F.min(F.col("_balanced").cast("int")).alias("_ok"))

@@ -40,9 +40,18 @@ def key_repeats(merged: DataFrame, unit, table: str, key: str) -> DataFrame:
     return _repeats(_keys(merged, unit, table, key), unit)
 
 
-def _keys(merged: DataFrame, unit, table: str, key: str) -> DataFrame:
-    return merged.where(F.col(key).isNotNull()).select(
-        *unit, F.lit(table).alias("table_name"), F.col(key).cast("string").alias("key_value"), SHARD_COLUMN
+def _keys(merged: DataFrame, unit, table: str, key) -> DataFrame:
+    """Key values of one table as text; a composite key (a tuple of columns)
+    is joined with '|' and counts only when all its parts are non-NULL."""
+    parts = [key] if isinstance(key, str) else list(key)
+    present = F.lit(True)
+    for p in parts:
+        present = present & F.col(p).isNotNull()
+    value = F.col(parts[0]).cast("string") if len(parts) == 1 else F.concat_ws("|", *[F.col(p).cast("string") for p in parts])
+    # Tables tagged with their source server carry it as server_id instead.
+    source = F.col(SHARD_COLUMN) if SHARD_COLUMN in merged.columns else F.col("server_id")
+    return merged.where(present).select(
+        *unit, F.lit(table).alias("table_name"), value.alias("key_value"), source.alias(SHARD_COLUMN)
     )
 
 
@@ -58,13 +67,13 @@ def _repeats(keys: DataFrame, unit) -> DataFrame:
     )
 
 
-def merged_key_conflicts(merged: dict, unit) -> DataFrame:
+def merged_key_conflicts(merged: dict, unit, keys_of=MERGED_KEYS) -> DataFrame:
     """Key repeats over the merged tables in ``merged`` (name → DataFrame).
 
     The keys of all tables are tagged and unioned first, so one aggregation
     (one shuffle) covers every table.
     """
-    keys = [_keys(merged[t], unit, t, k) for t, k in MERGED_KEYS if t in merged]
+    keys = [_keys(merged[t], unit, t, k) for t, k in keys_of if t in merged]
     return _repeats(reduce(DataFrame.unionByName, keys), unit)
 
 

@@ -82,3 +82,25 @@ def test_stream_restart_neither_loses_nor_repeats(spark, scratch):
     assert conflicts == set()
     third = routes.stream_wealth_to_root(spark, loc, target)
     assert third.count() == 11
+
+
+def test_removed_rows_are_quarantined(spark, scratch):
+    loc = build_location(spark, os.path.join(scratch, "in"), _clean_shards())
+    target = os.path.join(scratch, "out")
+    run_merge(spark, loc, target)
+    removed = glob.glob(os.path.join(target, "_staging", "*", "_removed", "letters_player"))
+    assert len(removed) == 1
+    rows = spark.read.parquet(removed[0]).collect()
+    assert [(r["shard_id"], r["player_id"]) for r in rows] == [(1, "")]
+
+
+def test_tagged_accounts_checked_with_server(spark, scratch):
+    from shardmerge.plans.rules import Options
+
+    shards = _clean_shards()
+    shards["account"] = [{"shard_id": 1, "username": "same"}, {"shard_id": 3, "username": "same"}]
+    loc = build_location(spark, os.path.join(scratch, "in"), shards)
+    plain = run_merge(spark, loc, os.path.join(scratch, "plain")).status.collect()[0]
+    tagged = run_merge(spark, loc, os.path.join(scratch, "tagged"), options=Options(tag_accounts=True)).status.collect()[0]
+    assert (plain["conflicting_keys"], plain["published"]) == (1, False)
+    assert (tagged["conflicting_keys"], tagged["published"]) == (0, True)
