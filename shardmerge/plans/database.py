@@ -32,6 +32,7 @@ from shardmerge.plans.policies import policy_for
 from shardmerge.plans.reports import MERGED_KEYS, merged_key_conflicts, table_accounts
 from shardmerge.plans.topology import Membership, load_plan
 from shardmerge.session import default_output
+from shardmerge.sources.sinks import write_table
 from shardmerge.sources.tables import SHARD_TABLES, Shards, list_shard_tables, path_exists
 
 
@@ -100,10 +101,8 @@ def read_published(spark: SparkSession, target: str, table: str, unit=("primary_
 
 
 def _write_staged(spark: SparkSession, df: DataFrame, path: str, unit) -> DataFrame:
-    """Write ``df`` partitioned by unit to a new folder and read it back with
-    its own schema (a table without rows leaves no part files)."""
-    df.write.mode("errorifexists").partitionBy(*unit).parquet(path)
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    """Write ``df`` partitioned by unit to a new folder and read it back."""
+    return write_table(spark, df, path, partition_by=unit)
 
 
 def run_merge(

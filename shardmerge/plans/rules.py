@@ -20,6 +20,7 @@ from shardmerge.operators.collisions import suffix_colliding_guilds, suffix_repe
 from shardmerge.operators.keys import offset_by_position, tag_source
 from shardmerge.operators.notices import voucher_deliveries, voucher_letters
 from shardmerge.operators.pool import Fold, fold_pools, latest_rows
+from shardmerge.operators.rows import append_rows, update_where
 from shardmerge.plans import policies as P
 from shardmerge.plans.topology import AS_OF, POSITION, Membership
 from shardmerge.sources.tables import SHARD_COLUMN, Shards
@@ -69,7 +70,7 @@ def merge_letters(shards: Shards, m: Membership, title=None, content=None) -> Me
     t = shards.table("letters")
     kwargs = {k: v for k, v in (("title", title), ("content", content)) if v is not None}
     generated = voucher_letters(m.df, m.unit, **kwargs)
-    out = _finish(m.attach(t), m.unit, t.columns).unionByName(generated)
+    out = append_rows(_finish(m.attach(t), m.unit, t.columns), generated)
     return Merged(out, generated=generated)
 
 
@@ -78,7 +79,7 @@ def merge_inbox(shards: Shards, m: Membership) -> Merged:
     t = shards.table("letters_player")
     split = drop_blank_keys(m.attach(t), "player_id")
     generated = voucher_deliveries(guild_collisions(shards, m), m.unit)
-    out = _finish(split.kept, m.unit, t.columns).unionByName(generated)
+    out = append_rows(_finish(split.kept, m.unit, t.columns), generated)
     return Merged(out, dropped=split.dropped, generated=generated)
 
 
@@ -97,15 +98,8 @@ def fold_prize_pool(shards: Shards, m: Membership) -> Merged:
     )
     joined = primary.join(update, [*m.unit, "id"], "left")
     hit = F.col("_new_info").isNotNull()
-    cols = []
-    for c in t.columns:
-        if c == "pool":
-            cols.append(F.when(hit, F.col("_new_pool")).otherwise(F.col(c)).alias(c))
-        elif c == "info":
-            cols.append(F.when(hit, F.col("_new_info")).otherwise(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    out = joined.select(*m.unit, *cols)
+    folded = update_where(joined, hit, {"pool": F.col("_new_pool"), "info": F.col("_new_info")})
+    out = folded.select(*m.unit, *t.columns)
     return Merged(out, dropped=rows.where(F.col(POSITION) > 0), side=fold.skipped)
 
 
