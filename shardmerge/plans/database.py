@@ -31,7 +31,7 @@ from shardmerge.plans import rules
 from shardmerge.plans.policies import policy_for
 from shardmerge.plans.reports import MERGED_KEYS, merged_key_conflicts, table_accounts
 from shardmerge.plans.topology import Membership, load_plan
-from shardmerge.session import default_output
+from shardmerge.session import default_output, shared_dir
 from shardmerge.sources.sinks import write_table
 from shardmerge.sources.tables import SHARD_TABLES, Shards, list_shard_tables, path_exists
 
@@ -115,6 +115,7 @@ def run_merge(
 ) -> MergeRun:
     """Merge every unit of the plan (pairs or groups), write, check, publish."""
     check_target(location, target)
+    shared_dir(spark)
     shards = Shards(spark, location)
     plan = load_plan(spark, location)
     full = plan.pairs() if kind == "pair" else plan.groups()

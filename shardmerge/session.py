@@ -48,8 +48,7 @@ def shared_dir(spark: SparkSession) -> str:
     if master.startswith("local"):
         folder = tempfile.mkdtemp(prefix="shardmerge-")
         spark.sparkContext.setCheckpointDir(folder)
-        spark.conf.set("spark.checkpoint.dir", folder)
-        return folder
+        return spark.sparkContext.getCheckpointDir() or folder
     raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 

@@ -20,13 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardmerge.plans.topology import load_plan
-from shardmerge.session import default_output
+from shardmerge.session import default_output, shared_dir
 from shardmerge.sources.tables import SHARD_COLUMN, path_exists, stream_table
 
 
 def _routing(spark: SparkSession, location: str) -> DataFrame:
     """Static shard → root table, materialised in the shared folder so every
     micro-batch joins the same small table without re-resolving the plan."""
+    shared_dir(spark)
     members = load_plan(spark, location).groups().df.select("root_server", SHARD_COLUMN)
     return F.broadcast(members.checkpoint(eager=True))
 
