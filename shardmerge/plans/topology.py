@@ -52,13 +52,32 @@ class Membership:
     unit: tuple
     rows: int
     include_unplanned: bool = False
+    _shard_ids: list | None = None
+
+    def shard_ids(self) -> list | None:
+        """The shards named by the membership, read once when the table is
+        within the broadcast bound (it has one row per planned shard); None
+        above the bound."""
+        if self.rows > BROADCAST_MAX_ROWS:
+            return None
+        if self._shard_ids is None:
+            self._shard_ids = sorted(r[0] for r in self.df.select(SHARD_COLUMN).distinct().collect() if r[0] is not None)
+        return self._shard_ids
 
     def attach(self, table: DataFrame) -> DataFrame:
         """Rows of ``table`` tagged with their unit and position (an inner join
-        for pairs: a shard in two pairs appears once per pair)."""
+        for pairs: a shard in two pairs appears once per pair).
+
+        For pairs the planned shards are also given to the scan as a literal
+        ``shard_id IN (...)`` filter, so Parquet skips the partitions and row
+        groups of servers no pair uses before any row is read.
+        """
         members = checked_broadcast(self.df, self.rows)
         cols = [c for c in table.columns]
         if not self.include_unplanned:
+            ids = self.shard_ids()
+            if ids is not None:
+                table = table.where(F.col(SHARD_COLUMN).isin(ids))
             joined = table.join(members, SHARD_COLUMN, "inner")
             return joined.select(*self.unit, *cols, POSITION, AS_OF)
         joined = table.join(members, SHARD_COLUMN, "left")
