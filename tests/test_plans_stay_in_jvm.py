@@ -34,3 +34,10 @@ def test_scans_read_only_needed_columns(spark, small_dir, name, table_hint, allo
         schema = line.split("ReadSchema: struct<")[1].split(">")[0]
         cols = {part.split(":")[0] for part in schema.split(",")}
         assert cols <= allowed, (name, cols)
+
+
+def test_pair_scans_get_the_planned_shards(spark, small_dir):
+    df = JOBS["merge_wealth"](spark, small_dir)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.split("\n") if "FileScan" in line and "wealth.parquet" in line]
+    assert scans and all("In(shard_id" in line for line in scans)
