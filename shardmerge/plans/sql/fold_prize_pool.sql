@@ -6,7 +6,7 @@ WITH n AS (
 latest AS (
   SELECT shard_id, id, pool, info,
          info IS NULL OR regexp_matches(info, '^\s*$')
-           OR (coalesce(json_valid(info), false) AND json_type(info) = 'ARRAY') AS ok,
+           OR (CASE WHEN coalesce(json_valid(info), false) THEN json_type(info) = 'ARRAY' ELSE false END) AS ok,
          CASE WHEN info IS NULL OR regexp_matches(info, '^\s*$') THEN ''
               ELSE regexp_extract(info, '(?s)^\s*\[\s*(.*?)\s*\]\s*$', 1) END AS body
   FROM (SELECT *, row_number() OVER (PARTITION BY shard_id ORDER BY num DESC, id DESC) AS rn FROM n)
