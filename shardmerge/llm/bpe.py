@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from functools import cache
 
 import numpy as np
 
@@ -149,7 +150,7 @@ class WordEncoder:
 class KnownWords(dict):
     """The packed ids of words met before, with a bound on their number."""
 
-    LIMIT = 400_000
+    LIMIT = 600_000
 
     def __init__(self, encode) -> None:
         super().__init__()
@@ -162,3 +163,14 @@ class KnownWords(dict):
         new = list(set().union(*texts).difference(self))
         self.update(zip(new, self.encode(new), strict=True))
         return [b"".join(map(self.__getitem__, t)) for t in texts]
+
+
+@cache
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """The encoder of a tokenizer file, kept by a worker for its next tasks."""
+    return WordEncoder(tokenizer_file)
+
+
+@cache
+def known_words(tokenizer_file: str) -> KnownWords:
+    return KnownWords(word_encoder(tokenizer_file).encode)

@@ -13,6 +13,7 @@ import os
 import tempfile
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardmerge.llm.bpe import KnownWords, WordEncoder
+from shardmerge.llm.bpe import KnownWords, WordEncoder, word_encoder
 from shardmerge.llm.frames import add_struct, map_rows, read_documents
 from shardmerge.llm.words import encoded
 
@@ -130,6 +131,24 @@ class Lexicon:
         return encode
 
 
+@cache
+def lexicon_words(lexicon: str, tokenizer_file: str) -> KnownWords:
+    """The words of a lexicon that Spark has sent, kept by a worker for its next tasks."""
+    return KnownWords(Lexicon(SparkFiles.get(lexicon)).encoder(word_encoder(tokenizer_file)))
+
+
+@cache
+def vocabulary(tokenizer_file: str) -> list[str]:
+    """Each id's token; gaps are empty."""
+    from tokenizers import Tokenizer
+
+    by_token = Tokenizer.from_file(tokenizer_file).get_vocab(with_added_tokens=True)
+    tokens = [""] * (max(by_token.values(), default=-1) + 1)
+    for token, i in by_token.items():
+        tokens[i] = token
+    return tokens
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """Counts of a task's repeated words; one that no task repeats is not frequent."""
     seen: Counter = Counter()
@@ -170,7 +189,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, lexicon: str, name: str =
     """
 
     def encode(slices: Iterator[pa.StructArray]) -> Iterator[dict]:
-        words = KnownWords(Lexicon(SparkFiles.get(lexicon)).encoder(WordEncoder(tokenizer_file)))
+        words = lexicon_words(lexicon, tokenizer_file)
         for rows in slices:
             coded = words.ids([encoded(t).split() for t in rows.field("text").to_pylist()])
             ends = np.cumsum([0, *(len(c) // 4 for c in coded)]).astype(np.int32)
@@ -182,22 +201,18 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, lexicon: str, name: str =
 def decode_ids(rows: DataFrame, tokenizer_file: str, ids: str = "ids", name: str = "decoded") -> DataFrame:
     """Add the text that the array column ``ids`` stands for, special tokens included.
 
-    Tokens are joined by spaces, as the tokenizer has no decoder of its own; ids
-    outside the vocabulary are left out. A null array gives a null text.
+    Tokens are joined by spaces, as the tokenizer has no decoder of its own. The
+    ids must be of its vocabulary. A null array gives a null text.
     """
 
     def decode(slices: Iterator[pa.StructArray]) -> Iterator[dict]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        size = max(tokenizer.get_vocab(with_added_tokens=True).values(), default=-1) + 1
-        tokens = {i: t for i in range(size) if (t := tokenizer.id_to_token(i)) is not None}
+        token = vocabulary(tokenizer_file).__getitem__
         for struct in slices:
             lists = struct.field(ids)
-            flat = list(map(tokens.get, lists.flatten().to_pylist()))
-            ends = np.cumsum(np.nan_to_num(lists.value_lengths().to_numpy(zero_copy_only=False))).astype(np.int64).tolist()
+            flat = lists.flatten().to_numpy(zero_copy_only=False).tolist()
+            ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
             gone = lists.is_null().to_pylist()
-            yield {"text": [None if g else " ".join([t for t in flat[a:b] if t is not None]) for a, b, g in zip([0, *ends], ends, gone, strict=False)]}
+            yield {"text": [None if g else " ".join(map(token, flat[a:b])) for a, b, g in zip([0, *ends], ends, gone, strict=False)]}
 
     return add_struct(rows, name, decode, "text string").withColumn(name, F.col(f"`{name}`.text"))
 

@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shardmerge.llm.bpe import KnownWords, WordEncoder
+from shardmerge.llm.bpe import known_words
 from shardmerge.llm.frames import map_rows, read_documents, saved
 from shardmerge.llm.words import encoded
 from shardmerge.session import shared_dir
@@ -72,7 +72,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     end = np.array([end_id], "<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        words, parts, lengths, keys = KnownWords(WordEncoder(tokenizer_file).encode), [], [0], []
+        words, parts, lengths, keys = known_words(tokenizer_file), [], [0], []
         for batch in batches:
             coded = words.ids([encoded(t).split() for t in batch.column("text").to_pylist()])
             lengths += [len(c) // 4 + 1 for c in coded]
