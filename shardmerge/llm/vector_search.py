@@ -107,13 +107,14 @@ def top_k(base: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     shards = base.count() // SHARD_ROWS + 1
     blocks = queries.count() // QUERY_ROWS + 1
     keys = ["length", "shard", "block"]
-    sized = lambda df: df.select(F.col("id").alias("id"), F.col("vector").alias("vector"), F.size("vector").alias("length"))
+    sized = lambda df: df.select(F.col("id").alias("id"), F.col("vector").alias("vector"), F.size("vector").cast("long").alias("length"))
     dealt = lambda n, salt: F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(n))
-    held = sized(base).withColumn("shard", dealt(shards, 1)).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    held = sized(base).withColumn("shard", dealt(shards, 1)).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
     asked = sized(queries).withColumn("block", dealt(blocks, 2))
 
     def search(asked: DataFrame) -> DataFrame:
-        asked = asked.select(*[F.col(c).alias(c) for c in ("id", "vector", "least", *keys)])  # columns of its own, apart from those of held
+        # columns apart from those of held, with keys of the same type, so that equal keys meet
+        asked = asked.select("id", "vector", "least", *[F.col(c).cast("long") for c in keys]).toDF("id", "vector", "least", *keys)
         return held.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(_search_shard(k), "query_id long, vec_id long, score long")
 
     home = dealt(shards, 3)
