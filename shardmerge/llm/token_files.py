@@ -3,7 +3,8 @@
 A dataset is a folder of shards. Shard k has
 
 * ``ids-k.bin``: the token ids of its documents, one after another, as
-  little-endian unsigned 32-bit integers;
+  little-endian unsigned integers, of 16 bits if the vocabulary allows it and
+  else of 32;
 * ``offsets-k.bin``: little-endian unsigned 64-bit integers, the position of
   each document's first id in the shard, and last the shard's length;
 * ``docs-k.bin``: the documents' ids as little-endian signed 64-bit integers.
@@ -27,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shardmerge.llm.bpe import known_words
+from shardmerge.llm.bpe import known_words, word_encoder
 from shardmerge.llm.frames import map_rows, read_documents, saved
 from shardmerge.llm.words import encoded
 from shardmerge.session import shared_dir
@@ -79,8 +80,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
             parts += [x for c in coded for x in (c, end)]
             keys += batch.column("doc_id").to_pylist()
         if keys:
+            kind = "<u2" if max(word_encoder(tokenizer_file).tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else "<u4"
             shard, offsets = TaskContext.get().partitionId(), np.cumsum(lengths)
-            _write(f"{folder}/ids-{shard:06d}.bin", b"".join(parts))
+            _write(f"{folder}/ids-{shard:06d}.bin", np.frombuffer(b"".join(parts), "<u4").astype(kind).tobytes())
             _write(f"{folder}/offsets-{shard:06d}.bin", offsets.astype("<u8").tobytes())
             _write(f"{folder}/docs-{shard:06d}.bin", np.array(keys, "<i8").tobytes())
             yield {"shard": [shard], "n_docs": [len(keys)], "n_tokens": [int(offsets[-1])]}
@@ -97,10 +99,11 @@ def read_token_files(shards: DataFrame, folder: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             for shard, base in zip(batch.column("shard").to_pylist(), batch.column("base").to_pylist(), strict=True):
-                ids, offsets, docs = (_read(f"{folder}/{name}-{shard:06d}.bin", kind) for name, kind in (("ids", "<u4"), ("offsets", "<u8"), ("docs", "<i8")))
+                raw, offsets, docs = (_read(f"{folder}/{name}-{shard:06d}.bin", kind) for name, kind in (("ids", "u1"), ("offsets", "<u8"), ("docs", "<i8")))
                 offsets = np.asarray(offsets).astype(np.int64)
+                ids = raw.view("<u2" if len(raw) == 2 * offsets[-1] else "<u4")
                 spans = zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)
-                yield {"doc_id": np.array(docs), "start": base + offsets[:-1], "n_tokens": np.diff(offsets), "ids_crc32": [crc32(ids[a:b]) for a, b in spans]}
+                yield {"doc_id": np.array(docs), "start": base + offsets[:-1], "n_tokens": np.diff(offsets), "ids_crc32": [crc32(ids[a:b].astype("<u4")) for a, b in spans]}
 
     return map_rows(shards.select("shard", "base").repartition("shard"), read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
