@@ -34,6 +34,7 @@ TILE = 1000  # documents of a large block compared in one task, twice over
 BITMAP_WORDS = 32  # 64-bit words of a set's bitmap
 LEAF = 8
 BROADCAST_ROWS = 500_000
+BROADCAST_SEGMENTS = 3_000_000  # shared segments, of 16 bytes each
 
 
 @dataclass(frozen=True)
@@ -192,7 +193,8 @@ def near_copy_classes(docs: DataFrame, like: Similarity) -> DataFrame:
     shared = filled.groupBy(*alike).agg(F.min("doc_id").alias("first"), F.first("signatures").alias("signatures"))
     by_segment = shared.select("first", F.explode("signatures").alias("signature")).groupBy("signature")
     rows = shared.select(F.col("first").alias("u"), F.explode("signatures").alias("signature"))
-    leaders = by_segment.agg(F.min("first").alias("v"), F.max("first").alias("last")).where("v < last").select("signature", "v")
+    leaders = saved(by_segment.agg(F.min("first").alias("v"), F.max("first").alias("last")).where("v < last").select("signature", "v"))
+    leaders = F.broadcast(leaders) if leaders.count() <= BROADCAST_SEGMENTS else leaders
     blocks = connected_components(rows.join(leaders, "signature").where("u <> v").select("u", "v").distinct())
     linked = connected_components(_links(docs, saved(blocks), like))
     members = described.select("doc_id", *alike).join(firsts, alike, "left").join(linked, F.col("first") == F.col("node"), "left")
