@@ -38,6 +38,7 @@ PRIOR_WORDS = 20  # rates of short texts are drawn towards 0 as if by so many fu
 STEPS = 3
 SUBSET = 0.75  # share of a group that the estimate is taken from
 MIN_GROUP = 100  # smaller groups are pooled
+BROADCAST_GROUPS = 20_000  # languages by sources whose estimates are sent to all tasks
 CUT = 6.0  # standard normal quantile of the greatest distance kept
 
 
@@ -177,7 +178,8 @@ def judge_quality(docs: DataFrame, cut: float = CUT) -> DataFrame:
     sizes = saved(sizes)
     ordinary = stats.where((F.col("n_words") >= 10) & (F.col("n_repeat_words") * 5 <= F.col("n_words")))
     found = robust_estimates(ordinary.join(sizes, "_key").select("_group", *FEATURES))
-    limits = sizes.join(found.where(F.col("_n") >= MIN_GROUP), "_group").select("_key", "centre", "whiten", "scale")
+    limits = saved(sizes.join(found.where(F.col("_n") >= MIN_GROUP), "_group").select("_key", "centre", "whiten", "scale"))
+    limits = F.broadcast(limits) if limits.count() <= BROADCAST_GROUPS else limits
     keep = [F.col(f"_d.`{c}`") for c in docs.columns if c.lower() != "quality"]
     row = F.struct(*[F.col(f"`{c}`") for c in measured.columns]).alias("_d")
     judged = measured.select(group.alias("_key"), row, "quality.*").join(limits, "_key", "left")
