@@ -49,10 +49,10 @@ def leading_integer(text) -> Column:
 
     Optional leading spaces, an optional sign, then the leading digits; text
     without digits there reads as 0 (``' 12'`` → 12, ``'12x'`` → 12,
-    ``'007'`` → 7, ``'x'`` → 0).
+    ``'007'`` → 7, ``'x'`` → 0). The result holds up to 38 digits.
     """
     digits = F.regexp_extract(col_of(text), r"^ *([+-]?[0-9]+)", 1)
-    return F.coalesce(digits.try_cast("long"), F.lit(0).cast("long"))
+    return F.coalesce(digits.try_cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)"))
 
 
 def truncated(value) -> Column:
@@ -99,7 +99,12 @@ def loose_name_key(name) -> Column:
 
     Trailing U+0020 spaces are removed (Spark's ``rtrim`` trims only those)
     and the text is case-folded through upper then lower case, which maps
-    ``ß`` to ``ss`` and final sigma to sigma as full case folding does.
-    Accents and full-width forms are left distinct.
+    ``ß`` to ``ss`` and final sigma to sigma as full case folding does. The
+    capital ``ẞ`` is written as ``SS`` between the two, and the dotless ``ı``
+    stays apart from ``i``. Accents and full-width forms are left distinct.
     """
-    return F.lower(F.upper(F.rtrim(col_of(name))))
+    dotless, aside = "\u0131", "\ue131"  # a private character stands in for it
+    upper = F.upper(F.translate(F.rtrim(col_of(name)), dotless, aside))
+    # lower(upper(x)) alone would be simplified to lower(x), and a final sigma lowered by its place
+    folded = F.lower(F.replace(F.replace(upper, F.lit("\u1e9e"), F.lit("SS")), F.lit("\u03a3"), F.lit("\u03c3")))
+    return F.translate(folded, aside, dotless)

@@ -18,7 +18,8 @@ _BODY = r"(?s)^\s*\[\s*(.*?)\s*\]\s*$"
 
 
 def is_blank(text) -> Column:
-    return col_of(text).rlike(r"^\s*$")
+    """Nothing but white space, ideographic spaces included."""
+    return col_of(text).rlike(r"(?U)^\s*$")
 
 
 def is_json_array(text) -> Column:

@@ -21,7 +21,6 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +32,7 @@ from shardmerge.plans.reports import MERGED_KEYS, merged_key_conflicts, table_ac
 from shardmerge.plans.topology import Membership, load_plan
 from shardmerge.session import default_output, shared_dir
 from shardmerge.sources.sinks import write_table
-from shardmerge.sources.tables import SHARD_TABLES, Shards, list_shard_tables, path_exists
+from shardmerge.sources.tables import Shards, list_shard_tables, path_exists
 
 
 @dataclass
@@ -120,12 +119,17 @@ def run_merge(
     plan = load_plan(spark, location)
     full = plan.pairs() if kind == "pair" else plan.groups()
     unit = list(full.unit)
-    names = list(tables or [t for t in list_shard_tables(spark, location) if t in SHARD_TABLES] or SHARD_TABLES)
+    names = list(tables or list_shard_tables(spark, location))
 
     done = read_manifests(spark, target, unit)
     done_units = done.select(*unit).distinct()
     todo_df = full.df.join(done_units, unit, "left_anti")
     todo = Membership(todo_df, full.unit, full.rows)
+    old = read_manifests(spark, target, unit).join(done_units, unit, "left_semi")
+    report_columns = [*unit, "table_name", "policy", "rows_a", "rows_b", "rows_out"]
+    old_status = old.select(*unit, "tables_written", "conflicting_keys", "counts_match", "published").distinct()
+    if todo_df.isEmpty():
+        return MergeRun(old.select(*report_columns), old_status, target)
 
     attempt = f"{target}/_staging/{uuid.uuid4().hex}"
     written = {}
@@ -140,7 +144,8 @@ def run_merge(
             removed = _write_staged(spark, result.dropped.select(*result.out.columns), f"{attempt}/_removed/{t}", unit)
         merged[t] = rules.Merged(written[t], removed, result.generated)
 
-    accounts = table_accounts(shards, todo, names, options, merged=merged)
+    # One small row per unit and table; the status, manifest and report all read it.
+    accounts = table_accounts(shards, todo, names, options, merged=merged).checkpoint(eager=True)
     expected = accounts.withColumn("_balanced", F.col("rows_in") - F.col("dropped") + F.col("generated") == F.col("rows_out"))
     keys_of = [(t, ("username", "server_id")) if t == "account" and options.tag_accounts else (t, k) for t, k in MERGED_KEYS]
     conflicts = merged_key_conflicts(written, unit, keys_of).groupBy(*unit).agg(F.count(F.lit(1)).alias("conflicting_keys"))
@@ -166,18 +171,14 @@ def run_merge(
     )
     manifest.repartition(*unit).write.mode("append").partitionBy(*unit).json(f"{target}/_manifests")
 
-    new_report = accounts.select(*unit, "table_name", "policy", "rows_a", "rows_b", "rows_out")
-    old = read_manifests(spark, target, unit).join(done_units, unit, "left_semi")
-    report = reduce(DataFrame.unionByName, [old.select(*new_report.columns), new_report])
-    old_status = old.select(*unit, "tables_written", "conflicting_keys", "counts_match", "published").distinct()
+    report = old.select(*report_columns).unionByName(accounts.select(*report_columns))
     return MergeRun(report, old_status.unionByName(status), target)
 
 
 def _target(spark: SparkSession, location: str, job: str, target: str | None) -> str:
     if target:
         return target
-    present = [t for t in SHARD_TABLES if path_exists(spark, f"{location.rstrip('/')}/{t}.parquet") or path_exists(spark, f"{location.rstrip('/')}/{t}")]
-    return default_output(spark, location, job, tables=["merge_plan", *present])
+    return default_output(spark, location, job, tables=["merge_plan", *list_shard_tables(spark, location)])
 
 
 def merge_servers(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:

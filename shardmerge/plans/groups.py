@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shardmerge.functions.expressions import OFFSET_STEP, server_suffix
@@ -19,7 +19,7 @@ from shardmerge.operators.collisions import colliding_values, first_positions, m
 from shardmerge.operators.keys import offset_by_position
 from shardmerge.operators.pool import fold_pools, latest_rows
 from shardmerge.plans import rules
-from shardmerge.plans.topology import GROUP_UNIT, POSITION, Membership, MergePlan, load_plan
+from shardmerge.plans.topology import GROUP_UNIT, POSITION, Membership, MergePlan, checked_broadcast, load_plan, reachable
 from shardmerge.sources.tables import SHARD_COLUMN, Shards
 
 G = list(GROUP_UNIT)
@@ -28,8 +28,8 @@ G = list(GROUP_UNIT)
 APPROX_RSD = 0.01
 
 
-def _setup(spark: SparkSession, location: str) -> tuple[Shards, Membership]:
-    return Shards(spark, location), load_plan(spark, location).groups()
+def _setup(spark: SparkSession, location: str, include_unplanned: bool = True) -> tuple[Shards, Membership]:
+    return Shards(spark, location), load_plan(spark, location).groups(include_unplanned)
 
 
 def resolve_merge_targets(spark: SparkSession, location: str) -> DataFrame:
@@ -42,14 +42,14 @@ def group_player_names(spark: SparkSession, location: str) -> DataFrame:
     """Final player names under the many-server rule: a player of shard k > 0
     whose server_id is that shard and whose name occurs more than once among
     the original names of shards 0..k gets ``name_<shard>``."""
-    shards, m = _setup(spark, location)
+    shards, m = _setup(spark, location, include_unplanned=False)
     return rules.merge_players(shards, m).out.select(*G, SHARD_COLUMN, "id", "name", "server_id")
 
 
 def group_guild_names(spark: SparkSession, location: str) -> DataFrame:
     """Final guild names (suffixed once when the name is in two or more
     shards) and owner names (suffixed when an earlier shard uses them)."""
-    shards, m = _setup(spark, location)
+    shards, m = _setup(spark, location, include_unplanned=False)
     return rules.merge_guilds(shards, m).out.select(*G, SHARD_COLUMN, "id", "name", "owner_id", "owner_name")
 
 
@@ -119,10 +119,13 @@ def approx_distinct_names_by_group(spark: SparkSession, location: str) -> DataFr
 def approx_active_players_by_group(spark: SparkSession, location: str) -> DataFrame:
     """Exact gold-log rows and estimated distinct player ids per group."""
     shards, m = _setup(spark, location)
-    return m.attach(shards.table("wealth")).groupBy(*G).agg(
+    log = shards.table("wealth")
+    active = m.attach(log).groupBy(*G).agg(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("player_id", APPROX_RSD).cast("double").alias("active_players"),
     )
+    groups = m.covering(log).select(*G).distinct()
+    return groups.join(active, G, "left").select(*G, F.coalesce("rows", F.lit(0)).alias("rows"), F.coalesce("active_players", F.lit(0.0)).alias("active_players"))
 
 
 def merge_plan_validation(spark: SparkSession, location: str) -> DataFrame:
@@ -132,21 +135,8 @@ def merge_plan_validation(spark: SparkSession, location: str) -> DataFrame:
     mp = load_plan(spark, location)
     plan = mp.plan
     known = Shards(spark, location).table("player").select(F.col(SHARD_COLUMN).cast("bigint").alias("_s")).distinct()
-    limit = mp.rows + 1
-    walk = spark.sql(
-        """
-        WITH RECURSIVE walk(start, cur, hops) AS (
-          SELECT secondary_server, CAST(primary_server AS BIGINT), 1 FROM {plan}
-          UNION ALL
-          SELECT w.start, CAST(p.primary_server AS BIGINT), w.hops + 1
-          FROM walk w JOIN {plan} p ON p.secondary_server = w.cur
-          WHERE w.hops < {limit} AND w.cur <> w.start
-        )
-        SELECT DISTINCT start AS secondary_server, true AS _cycle FROM walk WHERE cur = start
-        """,
-        plan=plan,
-        limit=limit,
-    )
+    links = plan.select(F.col("secondary_server").alias("server"), F.col("primary_server").cast("bigint").alias("cur"))
+    walk = reachable(links).where("server = cur").select(F.col("server").alias("secondary_server"), F.lit(True).alias("_cycle"))
     dup = plan.groupBy("secondary_server").agg((F.count(F.lit(1)) > 1).alias("_dup"))
     k1 = known.select(F.col("_s").alias("secondary_server"), F.lit(True).alias("_sec_known"))
     k2 = known.select(F.col("_s").cast("int").alias("primary_server"), F.lit(True).alias("_pri_known"))
@@ -177,16 +167,19 @@ def staged_guild_names(spark: SparkSession, location: str) -> DataFrame:
     """
     mp: MergePlan = load_plan(spark, location)
     plan = mp.plan
-    stages = [r["stage"] for r in plan.select("stage").distinct().orderBy("stage").collect()]
+    # Servers that join the same primary in one stage are merged one after another.
+    turn = F.row_number().over(Window.partitionBy("stage", "primary_server").orderBy("secondary_server"))
+    plan = plan.withColumn("_turn", turn)
+    steps = [tuple(r) for r in plan.select("stage", "_turn").distinct().orderBy("stage", "_turn").collect()]
     tong = Shards(spark, location).table("tong")
     rows = tong.select("*", F.col(SHARD_COLUMN).alias("_server"), F.lit(0).alias("suffixes"))
     unit = ["primary_server", "secondary_server"]
-    for stage in stages:
-        pairs = plan.where(F.col("stage") == stage)
+    for stage, turn in steps:
+        pairs = plan.where((F.col("stage") == stage) & (F.col("_turn") == turn))
         sides = pairs.select(*unit, F.col("primary_server").alias("_server"), F.lit(0).alias(POSITION)).unionByName(
             pairs.select(*unit, F.col("secondary_server").cast("int").alias("_server"), F.lit(1).alias(POSITION))
         )
-        tagged = rows.join(F.broadcast(sides), "_server", "left")
+        tagged = rows.join(checked_broadcast(sides, 2 * mp.rows), "_server", "left")
         in_pair = tagged.where(F.col(POSITION).isNotNull())
         collide = colliding_values(in_pair, unit, "name")
         owners = first_positions(in_pair, unit, "owner_name")
@@ -198,7 +191,7 @@ def staged_guild_names(spark: SparkSession, location: str) -> DataFrame:
             F.when(owner_hit, server_suffix("owner_name", "_server")).otherwise(F.col("owner_name")).alias("owner_name"),
             F.coalesce(F.col("primary_server"), F.col("_server")).alias("_server"),
             (F.col("suffixes") + F.col("_hit").cast("int")).alias("suffixes"),
-        )
+        ).checkpoint(eager=True)  # the next step reads these rows several times
     return rows.select(
         F.col("_server").cast("int").alias("root_server"), SHARD_COLUMN, "id", "name", "owner_id", "owner_name", "suffixes"
     )

@@ -110,6 +110,26 @@ class Membership:
         )
 
 
+def reachable(links: DataFrame) -> DataFrame:
+    """Every (``server``, ``cur``) that links lead to, with the least ``hops``.
+
+    Each round joins the paths found so far with themselves, which doubles
+    their length, so a chain of n links takes about log2(n) rounds.
+    """
+    from shardmerge.session import shared_dir
+
+    shared_dir(links.sparkSession)
+    paths = links.select("server", "cur", F.lit(1).alias("hops")).distinct().checkpoint(eager=True)
+    count = paths.count()
+    while True:
+        onward = paths.select(F.col("server").alias("cur"), F.col("cur").alias("_to"), F.col("hops").alias("_more"))
+        longer = paths.join(onward, "cur").select("server", F.col("_to").alias("cur"), (F.col("hops") + F.col("_more")).alias("hops"))
+        paths = paths.unionByName(longer).groupBy("server", "cur").agg(F.min("hops").alias("hops")).checkpoint(eager=True)
+        if (found := paths.count()) == count:
+            return paths
+        count = found
+
+
 class MergePlan:
     """The merge_plan table and the units derived from it."""
 
@@ -139,29 +159,13 @@ class MergePlan:
     def targets(self) -> DataFrame:
         """Every server named in the plan with the root it finally ends up in.
 
-        Columns ``server``, ``root_server``, ``hops``. The links are followed
-        with a recursive query bounded by the plan size; a server still on a
-        secondary after that many links lies on a cycle, and the plan is
-        rejected when the result is evaluated.
+        Columns ``server``, ``root_server``, ``hops``. A server from which no
+        root can be reached lies on or before a cycle; the plan is rejected
+        when the result is evaluated.
         """
-        spark = self.plan.sparkSession
-        limit = self.rows + 1
-        walk = spark.sql(
-            """
-            WITH RECURSIVE walk(server, cur, hops) AS (
-              SELECT server, server, 0 FROM (
-                SELECT CAST(secondary_server AS INT) AS server FROM {plan}
-                UNION SELECT primary_server FROM {plan}) s
-              UNION ALL
-              SELECT w.server, p.primary_server, w.hops + 1
-              FROM walk w JOIN {plan} p ON CAST(p.secondary_server AS INT) = w.cur
-              WHERE w.hops < {limit}
-            )
-            SELECT server, cur, hops FROM walk
-            """,
-            plan=self.plan,
-            limit=limit,
-        )
+        links = self.plan.select(F.col("secondary_server").cast("int").alias("server"), F.col("primary_server").alias("cur"))
+        servers = links.select("server").union(links.select("cur")).distinct()
+        walk = servers.select("server", F.col("server").alias("cur"), F.lit(0).alias("hops")).unionByName(reachable(links))
         secondaries = self.plan.select(F.col("secondary_server").cast("int").alias("cur")).distinct().withColumn("_linked", F.lit(True))
         ends = walk.join(F.broadcast(secondaries), "cur", "left")
         resolved = ends.groupBy("server").agg(
@@ -184,7 +188,7 @@ class MergePlan:
             F.col("_root.hops").cast("int").alias("hops"),
         )
 
-    def groups(self) -> Membership:
+    def groups(self, include_unplanned: bool = True) -> Membership:
         """Group membership: root at position 0, then ascending server number.
 
         A group's run clock is the latest ``planned_at`` among its plan rows.
@@ -206,7 +210,7 @@ class MergePlan:
         from shardmerge.session import shared_dir
 
         shared_dir(self.plan.sparkSession)
-        return Membership(members.checkpoint(eager=True), GROUP_UNIT, 2 * self.rows + 1, include_unplanned=True)
+        return Membership(members.checkpoint(eager=True), GROUP_UNIT, 2 * self.rows + 1, include_unplanned=include_unplanned)
 
 
 def load_plan(spark: SparkSession, location: str) -> MergePlan:
