@@ -172,7 +172,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, max_label
     table = map_rows(sample, features, "doc_id long, toxic int, x array<double>").toPandas().sort_values("doc_id")
     x = np.array(table["x"].tolist(), float).reshape(len(table), len(FEATURES))
     y = table["toxic"].to_numpy(float)
-    apart = np.arange(len(y)) % 3 == 0  # held back from the trees, for calibration
+    apart = np.random.default_rng(0).random(len(y)) < 1 / 3  # held back from the trees, for calibration
     trees = fit_trees(x[~apart], y[~apart])
     return ToxicityModel(lexicon, trees, fit_isotonic(trees.margin(x[apart]), y[apart]))
 
