@@ -2,15 +2,18 @@
 
 1. Documents with equal shingle sets are one class; a class has one
    representative from here on.
-2. Two sets that are similar enough differ in few shingles. The hash range is
-   cut into more segments than that, so similar sets agree on a whole segment.
-   Documents that share a segment's contents are put into one block.
+2. All sets are put in one order, rare shingles first. Two sets that link then
+   share one of their first shingles, as they differ in too few to avoid it.
+   Documents that share such a shingle are put into one block. Passages that
+   many documents have in common come late in the order and seldom count.
 3. Inside a block, a signature tree finds the pairs that link. Its nodes hold
    OR-combined bitmaps and size ranges of the sets below; two nodes are
    compared further only if sets under them could overlap enough.
 
-A block of any size is split into tiles, and every pair of tiles is a task of
-its own. No pair is left out at any step.
+A large block is split into tiles. Each tile is compared with itself and with a
+few documents that all tiles get, which connects a group of near copies at a
+cost that grows with its size. Only documents left outside the block's main
+group are then compared with every tile. No pair is left out at any step.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,13 +32,14 @@ from shardmerge.llm.components import connected_components
 from shardmerge.llm.frames import map_rows, read_documents, saved
 from shardmerge.llm.words import encoded, mix, shingle_set, word_hashes
 
-SPARE_SEGMENTS = 2
-CLASS_RATIO = 1.5  # sizes of one class differ by this factor at most
-TILE = 1000  # documents of a large block compared in one task, twice over
+COUNTER_BITS = 22  # log2 of the counters that shingles are ordered by
+COUNTER_PARTS = 64  # parts in which counters are added up
+TILE = 1000  # documents of a large block compared in one task
+HUBS = 8  # documents of a large block that all its tiles get
 BITMAP_WORDS = 32  # 64-bit words of a set's bitmap
 LEAF = 8
 BROADCAST_ROWS = 500_000
-BROADCAST_SEGMENTS = 3_000_000  # shared segments, of 16 bytes each
+BROADCAST_KEYS = 1_000_000  # shared shingles, of 16 bytes each
 
 
 @dataclass(frozen=True)
@@ -44,10 +49,9 @@ class Similarity:
     width: int = 5
     percent: int = 80
 
-    def segments(self, size: int) -> int:
-        """Segments for sets of up to ``size`` shingles; 0 if only equal sets link."""
-        differing = 2 * size * (100 - self.percent) // (100 + self.percent)
-        return differing + 1 + SPARE_SEGMENTS if differing else 0
+    def prefix(self, size: int) -> int:
+        """How many first shingles of a set are enough to meet every linked set."""
+        return size - -(-self.percent * size // 100) + 1
 
     def links(self, overlap: int, a: int, b: int) -> bool:
         return 100 * overlap >= self.percent * (a + b - overlap)
@@ -57,30 +61,15 @@ class Similarity:
         return -(-self.percent * total // (100 + self.percent))
 
 
-def _size_classes(size: int, percent: int) -> range:
-    kind = lambda n: int(np.log(n) / np.log(CLASS_RATIO))
-    return range(kind(size), kind(max(size, size * 100 // percent)) + 1)
+def first_shingles(shingles: np.ndarray, counters: np.ndarray, like: Similarity) -> np.ndarray:
+    """The rarest shingles of a set, at least one of which each linked set shares.
 
-
-def segment_signatures(shingles: np.ndarray, like: Similarity) -> np.ndarray:
-    """Hashes of the set's segments; similar sets share at least one.
-
-    Empty segments count only for a set that has more of them than
-    ``SPARE_SEGMENTS``, as a set with fewer always shares a filled one.
+    ``counters`` holds, by the top bits of a shingle, how often such shingles
+    occur in all sets. One that occurs once is in no other set and is left out.
     """
-    found = []
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles), dtype=np.uint64)])
-    for kind in _size_classes(len(shingles), like.percent) if len(shingles) else ():
-        m = like.segments(int(np.ceil(CLASS_RATIO ** (kind + 1))))
-        if not m:
-            continue
-        segment = ((shingles >> np.uint64(32)) * np.uint64(m)) >> np.uint64(32)
-        cuts = np.searchsorted(segment, np.arange(m + 1, dtype=np.uint64))
-        filled = np.diff(cuts) > 0
-        labels = np.arange(m, dtype=np.uint64) + np.uint64(kind << 40)
-        signature = mix((sums[cuts[1:]] - sums[cuts[:-1]]) ^ mix(labels))
-        found.append(signature if (~filled).sum() > SPARE_SEGMENTS else signature[filled])
-    return np.concatenate(found) if found else np.empty(0, np.uint64)
+    often = counters[shingles >> np.uint64(64 - COUNTER_BITS)]
+    first = np.lexsort((shingles, often))[: like.prefix(len(shingles))]
+    return shingles[first[often[first] > 1]]
 
 
 class SignatureTree:
@@ -106,9 +95,12 @@ class SignatureTree:
             self.nodes[a, b] = np.bitwise_or.reduce(self.bits[a:b], 0), int(own.min()), int(own.max()), int(self.hidden[a:b].max())
         return self.nodes[a, b]
 
-    def components(self, like: Similarity) -> np.ndarray:
-        """A label for each set, equal for sets that links connect."""
-        label = np.arange(len(self.sets))
+    def components(self, like: Similarity, known: np.ndarray) -> np.ndarray:
+        """A label for each set, equal for sets that links connect.
+
+        Sets with the same label in ``known`` count as connected from the start.
+        """
+        label = known[self.order]
         waiting = [((0, len(self.sets)), (0, len(self.sets)))]
         while waiting:
             one, two = waiting.pop()
@@ -123,7 +115,7 @@ class SignatureTree:
             else:
                 waiting += [(p, q) for p in parts[0] for q in parts[1] if p <= q or one != two]
         out = np.empty_like(label)
-        out[self.order] = self.order[label]
+        out[self.order] = label
         return out
 
     def _may_link(self, one: tuple, two: tuple, like: Similarity) -> bool:
@@ -146,18 +138,54 @@ class SignatureTree:
                     label[label == label[j]] = label[i]
 
 
-def _describe(like: Similarity):
+def _shingle_sets(texts: list[str | None], width: int) -> list[np.ndarray]:
+    return [shingle_set(h, width) for h in word_hashes([encoded(t) for t in texts])]
+
+
+def _count_shingles(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        total = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in batches:
+            found = np.concatenate(_shingle_sets(batch.column("text").to_pylist(), width))
+            total += np.bincount((found >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(total))
+        if total.any():
+            parts = np.minimum(total, 0xFFFF).astype(np.uint16).reshape(COUNTER_PARTS, -1)
+            yield {"part": np.arange(COUNTER_PARTS), "counts": [p.tobytes() for p in parts]}
+
+    return run
+
+
+def _add_counts(rows: pd.DataFrame) -> pd.DataFrame:
+    total = np.zeros((1 << COUNTER_BITS) // COUNTER_PARTS, np.int64)
+    for counts in rows["counts"]:
+        total += np.frombuffer(counts, np.uint16)
+    return pd.DataFrame({"part": rows["part"].iloc[:1], "counts": [np.minimum(total, 0xFFFFFFFF).astype(np.uint32).tobytes()]})
+
+
+def shingle_counters(docs: DataFrame, width: int) -> np.ndarray:
+    """Occurrences of shingles in all sets, added up by their top bits.
+
+    The result has a fixed size, 16 MB, whatever the number of documents.
+    """
+    counted = map_rows(docs.select("text"), _count_shingles(width), "part long, counts binary")
+    parts = counted.groupBy("part").applyInPandas(_add_counts, "part long, counts binary").collect()
+    if not parts:
+        return np.zeros(1 << COUNTER_BITS, np.uint32)
+    return np.concatenate([np.frombuffer(p.counts, np.uint32) for p in sorted(parts)])
+
+
+def _describe(like: Similarity, counters: Broadcast[np.ndarray]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            sets = [shingle_set(h, like.width) for h in word_hashes([encoded(t) for t in batch.column("text").to_pylist()])]
-            signatures = [segment_signatures(s, like).view(np.int64) for s in sets]
-            ends = np.cumsum([0, *map(len, signatures)]).astype(np.int32)
+            sets = _shingle_sets(batch.column("text").to_pylist(), like.width)
+            keys = [first_shingles(s, counters.value, like).view(np.int64) for s in sets]
+            ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             yield {
                 "doc_id": batch.column("doc_id"),
                 "n_shingles": [len(s) for s in sets],
                 "print_a": np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64),
                 "print_b": np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64),
-                "signatures": pa.ListArray.from_arrays(ends, np.concatenate([*signatures, np.empty(0, np.int64)]), type=pa.list_(pa.field("element", pa.int64()))),
+                "keys": pa.ListArray.from_arrays(ends, np.concatenate([*keys, np.empty(0, np.int64)]), type=pa.list_(pa.field("element", pa.int64()))),
             }
 
     return run
@@ -165,12 +193,12 @@ def _describe(like: Similarity):
 
 def _link_tile(like: Similarity):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        sets = pd.Series([shingle_set(h, like.width) for h in word_hashes([encoded(t) for t in rows["text"]])], rows.index, dtype=object)
+        sets = pd.Series(_shingle_sets(rows["text"].tolist(), like.width), rows.index, dtype=object)
         found = []
         for _, block in rows.groupby("block"):
-            label = SignatureTree([sets[i] for i in block.index]).components(like)
-            ids = block["doc_id"].to_numpy()
-            found.append(pd.DataFrame({"u": ids, "v": ids[label]}))
+            _, known = np.unique(block["known"], return_inverse=True)
+            label = SignatureTree([sets[i] for i in block.index]).components(like, known)
+            found.append(pd.DataFrame({"u": block["doc_id"], "v": block["doc_id"].groupby(label).transform("min")}))
         out = pd.concat(found)
         return out[out["u"] != out["v"]]
 
@@ -186,16 +214,15 @@ def near_copy_classes(docs: DataFrame, like: Similarity) -> DataFrame:
     returned once each and count as linked with one another if their texts are.
     """
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    described = saved(map_rows(docs, _describe(like), "doc_id long, n_shingles long, print_a long, print_b long, signatures array<long>"))
+    counters = docs.sparkSession.sparkContext.broadcast(shingle_counters(docs, like.width))
+    described = saved(map_rows(docs, _describe(like, counters), "doc_id long, n_shingles long, print_a long, print_b long, keys array<long>"))
     alike = ["n_shingles", "print_a", "print_b"]
     filled = described.where("n_shingles > 0")
     firsts = filled.groupBy(*alike).agg(F.min("doc_id").alias("first"))
-    shared = filled.groupBy(*alike).agg(F.min("doc_id").alias("first"), F.first("signatures").alias("signatures"))
-    by_segment = shared.select("first", F.explode("signatures").alias("signature")).groupBy("signature")
-    rows = shared.select(F.col("first").alias("u"), F.explode("signatures").alias("signature"))
-    leaders = saved(by_segment.agg(F.min("first").alias("v"), F.max("first").alias("last")).where("v < last").select("signature", "v"))
-    leaders = F.broadcast(leaders) if leaders.count() <= BROADCAST_SEGMENTS else leaders
-    blocks = connected_components(rows.join(leaders, "signature").where("u <> v").select("u", "v").distinct())
+    keys = filled.groupBy(*alike).agg(F.min("doc_id").alias("u"), F.first("keys").alias("keys")).select("u", F.explode("keys").alias("key"))
+    leaders = saved(keys.groupBy("key").agg(F.min("u").alias("v"), F.max("u").alias("last")).where("v < last").select("key", "v"))
+    leaders = F.broadcast(leaders) if leaders.count() <= BROADCAST_KEYS else leaders
+    blocks = connected_components(keys.join(leaders, "key").where("u <> v").select("u", "v").distinct())
     linked = connected_components(_links(docs, saved(blocks), like))
     members = described.select("doc_id", *alike).join(firsts, alike, "left").join(linked, F.col("first") == F.col("node"), "left")
     return members.select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
@@ -205,16 +232,32 @@ def _links(docs: DataFrame, blocks: DataFrame, like: Similarity) -> DataFrame:
     """Edges that connect what links connect, from comparing the sets of each block."""
     total = blocks.count()
     sizes = blocks.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
-    small = F.pmod(F.xxhash64("component"), F.lit(total // (TILE // 4) + 1))
-    placed = blocks.join(sizes, "component").select(
-        F.col("node").alias("doc_id"), F.col("component").alias("block"), "tiles",
-        F.when(F.col("tiles") > 1, F.col("component")).otherwise(-1 - small).alias("bin"), F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int").alias("tile"),
-    )
-    others = F.explode(F.when(F.col("tiles") == 1, F.array(F.lit(0))).otherwise(F.filter(F.sequence(F.lit(0), F.col("tiles") - 1), lambda x: x != F.col("tile"))))
-    placed = placed.select("doc_id", "block", "bin", "tile", others.alias("other"))
-    side = F.broadcast(placed) if total <= BROADCAST_ROWS else placed
-    tiles = docs.join(side, "doc_id").groupBy("bin", F.least("tile", "other").alias("a"), F.greatest("tile", "other").alias("b"))
-    return tiles.applyInPandas(_link_tile(like), "u long, v long")
+    nodes = saved(blocks.join(sizes, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("block"), "tiles"))
+    hashed = F.xxhash64("doc_id")
+    small = nodes.where("tiles = 1").select("doc_id", "block", F.pmod(F.xxhash64("block"), F.lit(total // (TILE // 4) + 1)).alias("a"), F.lit(-1).alias("b"))
+    large = nodes.where("tiles > 1")
+    own = large.select("doc_id", "block", F.col("block").alias("a"), F.pmod(hashed, "tiles").cast("int").alias("b"))
+    hubs = large.groupBy("block", "tiles", F.pmod(hashed, F.lit(HUBS))).agg(F.min("doc_id").alias("doc_id"))
+    hubs = hubs.select("doc_id", "block", F.col("block").alias("a"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("b"))
+    alone = small.union(own.union(hubs).distinct()).withColumns({"c": F.lit(0), "known": F.col("doc_id")})
+    edges = saved(_compared(docs, alone, like))
+    if large.isEmpty():
+        return edges
+    groups = connected_components(edges)
+    large = saved(large.join(groups, F.col("doc_id") == F.col("node"), "left").select("doc_id", "block", "tiles", F.coalesce("component", "doc_id").alias("known")))
+    main = large.groupBy("block", "known").count().groupBy("block").agg(F.max_by("known", "count").alias("main"), F.sum("count").alias("all"), F.max("count").alias("most"))
+    open_blocks = main.where("all > most").select("block", "main", F.ceil((F.col("all") - F.col("most")) / TILE).cast("int").alias("rests"))
+    large = large.join(open_blocks, "block")
+    every = large.select("doc_id", "block", F.pmod(hashed, "tiles").cast("int").alias("b"), F.explode(F.sequence(F.lit(0), F.col("rests") - 1)).alias("c"), "known")
+    rest = large.where("known <> main").select("doc_id", "block", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("b"), F.pmod(hashed, "rests").cast("int").alias("c"), "known")
+    return edges.union(_compared(docs, every.union(rest).distinct().withColumn("a", F.col("block")), like))
+
+
+def _compared(docs: DataFrame, placed: DataFrame, like: Similarity) -> DataFrame:
+    """Edges between documents placed in the same task (a, b, c) and block."""
+    placed = saved(placed)
+    side = F.broadcast(placed) if placed.count() <= BROADCAST_ROWS else placed
+    return docs.join(side, "doc_id").groupBy("a", "b", "c").applyInPandas(_link_tile(like), "u long, v long")
 
 
 def drop_near_copies(docs: DataFrame, like: Similarity) -> DataFrame:

@@ -11,6 +11,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
+from shardmerge.llm import jaccard_join
 from shardmerge.llm.conversations import render_conversations
 from shardmerge.llm.jaccard_join import Similarity, drop_near_copies, near_copy_classes
 from shardmerge.llm.language_model import END, score_texts
@@ -63,8 +64,7 @@ def _library_ids(tokenizer, texts):
     return [e.ids for e in Tokenizer.from_file(tokenizer).encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
-@pytest.mark.parametrize("like", [Similarity(3, 90), Similarity(5, 80)])
-def test_near_copies_match_all_pairs(docs, texts, like):
+def _classes_by_all_pairs(texts, like):
     sets = []
     for t in texts:
         w = words(t)
@@ -75,8 +75,28 @@ def test_near_copies_match_all_pairs(docs, texts, like):
             if a and b and 100 * len(a & b) >= like.percent * len(a | b) and least[i] != least[j]:
                 low, high = sorted((least[i], least[j]))
                 least = [low if x == high else x for x in least]
+    return {i: (len(s), least[i]) for i, s in enumerate(sets)}
+
+
+@pytest.mark.parametrize("like", [Similarity(3, 90), Similarity(5, 80)])
+def test_near_copies_match_all_pairs(docs, texts, like):
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_copy_classes(docs, like).collect()}
-    assert got == {i: (len(s), least[i]) for i, s in enumerate(sets)}
+    assert got == _classes_by_all_pairs(texts, like)
+
+
+def test_large_blocks_are_compared_in_full(spark, monkeypatch):
+    """Made-up texts that drift away from one another, in a block of many tiles."""
+    monkeypatch.setattr(jaccard_join, "TILE", 8)
+    monkeypatch.setattr(jaccard_join, "HUBS", 1)
+    rng, text, texts = random.Random(4), [f"w{i}" for i in range(150)], []
+    for k in range(90):
+        for _ in range(rng.choice([0, 1, 2, 5])):
+            text[rng.randrange(len(text))] = f"x{rng.randrange(10**6)}"
+        texts.append(" ".join(text))
+    want = _classes_by_all_pairs(texts, Similarity(5, 80))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_copy_classes(docs, Similarity(5, 80)).collect()}
+    assert got == want and 1 < len({c for _, c in want.values()}) < 60
 
 
 def test_one_document_of_each_class_stays(docs, spark):
