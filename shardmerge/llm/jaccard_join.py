@@ -4,8 +4,9 @@
    representative from here on.
 2. All sets are put in one order, rare shingles first. Two sets that link then
    share one of their first shingles, as they differ in too few to avoid it.
-   Documents that share such a shingle are put into one block. Passages that
-   many documents have in common come late in the order and seldom count.
+   Documents of similar size that share such a shingle are put into one block.
+   Passages that many documents have in common come late in the order and
+   seldom count.
 3. Inside a block, a signature tree finds the pairs that link. Its nodes hold
    OR-combined bitmaps and size ranges of the sets below; two nodes are
    compared further only if sets under them could overlap enough.
@@ -18,6 +19,7 @@ group are then compared with every tile. No pair is left out at any step.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,8 +34,9 @@ from shardmerge.llm.components import connected_components
 from shardmerge.llm.frames import map_rows, read_documents, saved
 from shardmerge.llm.words import encoded, mix, shingle_set, word_hashes
 
-COUNTER_BITS = 22  # log2 of the counters that shingles are ordered by
+COUNTER_BITS = 24  # log2 of the counters that shingles are ordered by
 COUNTER_PARTS = 64  # parts in which counters are added up
+CLASS_RATIO = 1.4  # sizes of one class differ by this factor at most
 TILE = 1000  # documents of a large block compared in one task
 HUBS = 8  # documents of a large block that all its tiles get
 BITMAP_WORDS = 32  # 64-bit words of a set's bitmap
@@ -61,15 +64,25 @@ class Similarity:
         return -(-self.percent * total // (100 + self.percent))
 
 
-def first_shingles(shingles: np.ndarray, counters: np.ndarray, like: Similarity) -> np.ndarray:
-    """The rarest shingles of a set, at least one of which each linked set shares.
+def _size_classes(size: int, percent: int) -> np.ndarray:
+    """Classes of the set's own size up to that of the largest set it can link with."""
+    own, largest = np.log([size, size * 100 // percent]) // np.log(CLASS_RATIO)
+    return np.arange(own, largest + 1).astype(np.uint64)
 
-    ``counters`` holds, by the top bits of a shingle, how often such shingles
-    occur in all sets. One that occurs once is in no other set and is left out.
+
+def routing_keys(shingles: np.ndarray, levels: np.ndarray, like: Similarity) -> np.ndarray:
+    """Keys of a set, at least one of which each linked set shares.
+
+    They combine its rarest shingles with classes of its size. ``levels`` tells,
+    by the top bits of a shingle, how often such shingles occur in all sets. One
+    that occurs once (level 0) is in no other set and is left out.
     """
-    often = counters[shingles >> np.uint64(64 - COUNTER_BITS)]
+    if not len(shingles):
+        return shingles
+    often = levels[shingles >> np.uint64(64 - COUNTER_BITS)]
     first = np.lexsort((shingles, often))[: like.prefix(len(shingles))]
-    return shingles[first[often[first] > 1]]
+    shared = shingles[first[often[first] > 0]]
+    return (shared ^ mix(_size_classes(len(shingles), like.percent) + np.uint64(1))[:, None]).ravel()
 
 
 class SignatureTree:
@@ -144,41 +157,39 @@ def _shingle_sets(texts: list[str | None], width: int) -> list[np.ndarray]:
 
 def _count_shingles(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        total = np.zeros(1 << COUNTER_BITS, np.int64)
+        total = np.zeros(1 << COUNTER_BITS, np.uint32)
         for batch in batches:
             found = np.concatenate(_shingle_sets(batch.column("text").to_pylist(), width))
-            total += np.bincount((found >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(total))
+            np.add.at(total, (found >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), np.uint32(1))
         if total.any():
-            parts = np.minimum(total, 0xFFFF).astype(np.uint16).reshape(COUNTER_PARTS, -1)
-            yield {"part": np.arange(COUNTER_PARTS), "counts": [p.tobytes() for p in parts]}
+            yield {"part": np.arange(COUNTER_PARTS), "counts": [zlib.compress(p.tobytes(), 1) for p in total.reshape(COUNTER_PARTS, -1)]}
 
     return run
 
 
 def _add_counts(rows: pd.DataFrame) -> pd.DataFrame:
-    total = np.zeros((1 << COUNTER_BITS) // COUNTER_PARTS, np.int64)
-    for counts in rows["counts"]:
-        total += np.frombuffer(counts, np.uint16)
-    return pd.DataFrame({"part": rows["part"].iloc[:1], "counts": [np.minimum(total, 0xFFFFFFFF).astype(np.uint32).tobytes()]})
+    total = sum(np.frombuffer(zlib.decompress(c), np.uint32).astype(np.float64) for c in rows["counts"])
+    levels = np.minimum(1500 * np.log2(np.maximum(total, 1)), 65535).astype(np.uint16)
+    return pd.DataFrame({"part": rows["part"].iloc[:1], "levels": [levels.tobytes()]})
 
 
-def shingle_counters(docs: DataFrame, width: int) -> np.ndarray:
-    """Occurrences of shingles in all sets, added up by their top bits.
+def shingle_levels(docs: DataFrame, width: int) -> np.ndarray:
+    """How often shingles occur in all sets, on a log scale, by their top bits.
 
-    The result has a fixed size, 16 MB, whatever the number of documents.
+    The result has a fixed size, 32 MB, whatever the number of documents.
     """
     counted = map_rows(docs.select("text"), _count_shingles(width), "part long, counts binary")
-    parts = counted.groupBy("part").applyInPandas(_add_counts, "part long, counts binary").collect()
+    parts = counted.groupBy("part").applyInPandas(_add_counts, "part long, levels binary").collect()
     if not parts:
-        return np.zeros(1 << COUNTER_BITS, np.uint32)
-    return np.concatenate([np.frombuffer(p.counts, np.uint32) for p in sorted(parts)])
+        return np.zeros(1 << COUNTER_BITS, np.uint16)
+    return np.concatenate([np.frombuffer(p.levels, np.uint16) for p in sorted(parts)])
 
 
-def _describe(like: Similarity, counters: Broadcast[np.ndarray]):
+def _describe(like: Similarity, levels: Broadcast[np.ndarray]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             sets = _shingle_sets(batch.column("text").to_pylist(), like.width)
-            keys = [first_shingles(s, counters.value, like).view(np.int64) for s in sets]
+            keys = [routing_keys(s, levels.value, like).view(np.int64) for s in sets]
             ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             yield {
                 "doc_id": batch.column("doc_id"),
@@ -214,8 +225,8 @@ def near_copy_classes(docs: DataFrame, like: Similarity) -> DataFrame:
     returned once each and count as linked with one another if their texts are.
     """
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    counters = docs.sparkSession.sparkContext.broadcast(shingle_counters(docs, like.width))
-    described = saved(map_rows(docs, _describe(like, counters), "doc_id long, n_shingles long, print_a long, print_b long, keys array<long>"))
+    levels = docs.sparkSession.sparkContext.broadcast(shingle_levels(docs, like.width))
+    described = saved(map_rows(docs, _describe(like, levels), "doc_id long, n_shingles long, print_a long, print_b long, keys array<long>"))
     alike = ["n_shingles", "print_a", "print_b"]
     filled = described.where("n_shingles > 0")
     firsts = filled.groupBy(*alike).agg(F.min("doc_id").alias("first"))
