@@ -229,14 +229,16 @@ def near_copy_classes(docs: DataFrame, like: Similarity) -> DataFrame:
     described = saved(map_rows(docs, _describe(like, levels), "doc_id long, n_shingles long, print_a long, print_b long, keys array<long>"))
     alike = ["n_shingles", "print_a", "print_b"]
     filled = described.where("n_shingles > 0")
-    firsts = filled.groupBy(*alike).agg(F.min("doc_id").alias("first"))
+    copied = saved(filled.groupBy(*alike).agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("last")).where("least < last").drop("last"))
+    copied = F.broadcast(copied) if copied.count() <= BROADCAST_ROWS else copied
     keys = filled.groupBy(*alike).agg(F.min("doc_id").alias("u"), F.first("keys").alias("keys")).select("u", F.explode("keys").alias("key"))
     leaders = saved(keys.groupBy("key").agg(F.min("u").alias("v"), F.max("u").alias("last")).where("v < last").select("key", "v"))
     leaders = F.broadcast(leaders) if leaders.count() <= BROADCAST_KEYS else leaders
     blocks = connected_components(keys.join(leaders, "key").where("u <> v").select("u", "v").distinct())
     linked = connected_components(_links(docs, saved(blocks), like))
-    members = described.select("doc_id", *alike).join(firsts, alike, "left").join(linked, F.col("first") == F.col("node"), "left")
-    return members.select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
+    members = described.select("doc_id", *alike).join(copied, alike, "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("first"))
+    members = members.join(linked, F.col("first") == F.col("node"), "left")
+    return members.select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
 
 
 def _links(docs: DataFrame, blocks: DataFrame, like: Similarity) -> DataFrame:
