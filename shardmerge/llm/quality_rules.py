@@ -3,7 +3,9 @@
 Every document gets a vector of text statistics. For each language and source
 the minimum-covariance-determinant (MCD) estimate gives the centre and scatter
 of the ordinary documents, whatever the junk beside them looks like. Documents
-whose Mahalanobis distance from that centre is too great are rejected.
+whose Mahalanobis distance from that centre is too great are rejected. Where a
+source has too few ordinary documents for an estimate, that of its language is
+used, or else that of all documents.
 
 The estimate is found by concentration steps run as Spark aggregations over
 all documents: compute every distance, keep the nearest share of each group,
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardmerge.llm.frames import add_struct, read_documents, saved
@@ -37,7 +39,7 @@ PRIOR_WORDS = 20  # rates of short texts are drawn towards 0 as if by so many fu
 
 STEPS = 3
 SUBSET = 0.75  # share of a group that the estimate is taken from
-MIN_GROUP = 100  # smaller groups are pooled
+MIN_GROUP = 100  # least number of rows within the base rules that an estimate is taken from
 BROADCAST_GROUPS = 20_000  # languages by sources whose estimates are sent to all tasks
 CUT = 6.0  # standard normal quantile of the greatest distance kept
 
@@ -158,6 +160,22 @@ def robust_estimates(stats: DataFrame) -> DataFrame:
     return saved(best.join(scale, "_group").withColumn("scale", F.greatest(F.col("_half") / _chi_square(len(FEATURES), 0.0), F.lit(1.0))))
 
 
+def _groups(stats: DataFrame, ordinary: Column) -> DataFrame:
+    """For each ``_key``, the ``_group`` that judges its rows and the groups whose estimates they serve.
+
+    Only ``ordinary`` rows count. A language is estimated from all its sources,
+    and only if one of them needs it; so is the whole table.
+    """
+    sources = saved(stats.groupBy("_key", "_lang").agg(F.count_if(ordinary).alias("n")))
+    languages = sources.groupBy("_lang").agg(F.sum("n").alias("n_lang"), F.min("n").alias("least"))
+    whole = languages.agg(F.min("n_lang").alias("least_lang"))
+    own, language, everything = F.concat(F.lit("source "), "_key"), F.concat(F.lit("language "), "_lang"), F.lit("all")
+    large, large_language = F.col("n") >= MIN_GROUP, F.col("n_lang") >= MIN_GROUP
+    serves = F.array_compact(F.array(F.when(large, own), F.when(large_language & (F.col("least") < MIN_GROUP), language), F.when(F.col("least_lang") < MIN_GROUP, everything)))
+    group = F.when(large, own).when(large_language, language).otherwise(everything)
+    return saved(sources.join(languages, "_lang").crossJoin(F.broadcast(whole)).select("_key", group.alias("_group"), serves.alias("_serves")))
+
+
 def judge_quality(docs: DataFrame, cut: float = CUT) -> DataFrame:
     """Add quality statistics and a verdict to every document.
 
@@ -167,18 +185,18 @@ def judge_quality(docs: DataFrame, cut: float = CUT) -> DataFrame:
     ``distance`` (squared robust distance from the group's centre) and ``kept``.
 
     A null text counts as empty, a null lang or source as a value of its own.
-    Groups under ``MIN_GROUP`` rows are judged as one; if that is still too
-    small, only the base rules apply and the distance is null. Repeated rows
-    all get the same verdict. An empty table gives an empty result.
+    A source with under ``MIN_GROUP`` rows within the base rules is judged by its
+    language, and a language with so few by the whole table. Only if the whole
+    table has so few do the base rules alone apply; the distance is then null.
+    Repeated rows all get the same verdict. An empty table gives an empty result.
     """
     measured = add_struct(docs, "quality", _statistics, _STATISTICS)
     group = F.to_json(F.struct(F.col("lang").alias("l"), F.col("source").alias("s")))
-    stats = saved(measured.select(group.alias("_key"), "quality.*"))
-    sizes = stats.groupBy("_key").agg(F.when(F.count("*") >= MIN_GROUP, F.col("_key")).otherwise("").alias("_group"))
-    sizes = saved(sizes)
-    ordinary = stats.where((F.col("n_words") >= 10) & (F.col("n_repeat_words") * 5 <= F.col("n_words")))
-    found = robust_estimates(ordinary.join(sizes, "_key").select("_group", *FEATURES))
-    limits = saved(sizes.join(found.where(F.col("_n") >= MIN_GROUP), "_group").select("_key", "centre", "whiten", "scale"))
+    stats = saved(measured.select(group.alias("_key"), F.to_json(F.struct(F.col("lang").alias("l"))).alias("_lang"), "quality.*"))
+    ordinary = (F.col("n_words") >= 10) & (F.col("n_repeat_words") * 5 <= F.col("n_words"))
+    groups = _groups(stats, ordinary)
+    found = robust_estimates(stats.where(ordinary).join(groups, "_key").select(F.explode("_serves").alias("_group"), *FEATURES))
+    limits = saved(groups.join(found.where(F.col("_n") >= MIN_GROUP), "_group").select("_key", "centre", "whiten", "scale"))
     limits = F.broadcast(limits) if limits.count() <= BROADCAST_GROUPS else limits
     keep = [F.col(f"_d.`{c}`") for c in docs.columns if c.lower() != "quality"]
     row = F.struct(*[F.col(f"`{c}`") for c in measured.columns]).alias("_d")

@@ -158,6 +158,19 @@ def test_quality_rules(docs, spark):
     assert (got[1]["n_repeat_words"], got[1]["kept"]) == (45, False) and got[2]["n_dup_lines"] == 1
 
 
+def test_every_source_is_checked_for_outliers(spark):
+    """Made-up texts: a source of mostly short junk, and a language with few rows, each with one text of symbols."""
+    rng = random.Random(5)
+    plain = lambda: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 7))) for _ in range(80))
+    odd = " ".join(f"#${k}%&|" for k in range(80))
+    rows = [(plain(), "en", "good") for _ in range(150)] + [(plain(), "en", "junk") for _ in range(60)] + [("too short", "en", "junk")] * 90
+    rows += [(plain(), "fr", "few") for _ in range(20)] + [(odd, "en", "junk"), (odd, "fr", "few")]
+    judged = judge_quality(spark.createDataFrame([(i, *r, "") for i, r in enumerate(rows)], SCHEMA)).select("text", "quality.*").collect()
+    assert all(r["distance"] is not None for r in judged)
+    assert [r["kept"] for r in judged if r["text"] == odd] == [False, False]
+    assert np.mean([r["kept"] for r in judged if r["text"] not in (odd, "too short")]) > 0.97
+
+
 def test_conversations_keep_the_longest(spark):
     """Made-up chats: 1 and 2 are snapshots of 3, 4 repeats 3, and 5 stands alone."""
     turns = [("user", "hi"), ("assistant", "hello <|end|>"), ("user", None)]
