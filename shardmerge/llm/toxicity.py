@@ -10,6 +10,7 @@ have not seen turns the margin into a probability.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,8 +27,7 @@ from shardmerge.llm.words import encoded, words
 MAX_LABELLED = 20_000  # labelled rows used to fit the model
 THRESHOLD = 0.3
 STEM_LETTERS = (4, 5, 6)
-MIN_EVIDENCE = 16.0  # least log-likelihood ratio of a lexicon entry
-MIN_SHARE = 0.01  # least share of the toxic documents that have it
+MIN_EVIDENCE = 16.0  # least log-likelihood ratio of a lexicon entry, however few words are tested
 MAX_LEXICON = 5_000
 
 #: Insults that count as toxic before any label is seen.
@@ -140,7 +140,12 @@ def _count_units(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def learn_lexicon(sample: DataFrame) -> frozenset[str]:
-    """Words and stems that occur in toxic sample documents far beyond chance."""
+    """Words and stems that occur in toxic sample documents far beyond chance.
+
+    The evidence asked for rises with the number of words tested, so that less
+    than one of them is expected to get in by chance. How many toxic documents
+    have a word does not matter otherwise, so rare insults count too.
+    """
     totals = sample.agg(F.count("*").alias("n"), F.sum("toxic").alias("t")).first()
     toxic, clean = float(totals["t"] or 0), float(totals["n"] - (totals["t"] or 0))
     if not toxic or not clean:
@@ -148,7 +153,9 @@ def learn_lexicon(sample: DataFrame) -> frozenset[str]:
     counts = map_rows(sample, _count_units, "unit string, clean long, toxic long").groupBy("unit").agg(F.sum("clean").alias("c"), F.sum("toxic").alias("t"))
     both, share = F.col("c") + F.col("t"), toxic / (toxic + clean)
     evidence = 2 * (F.col("t") * F.log(F.col("t") / (both * share)) + F.when(F.col("c") > 0, F.col("c") * F.log(F.col("c") / (both * (1 - share)))).otherwise(0.0))
-    marked = counts.where((F.col("t") >= max(3.0, MIN_SHARE * toxic)) & (F.col("t") * clean > 20 * F.col("c") * toxic)).where(evidence >= MIN_EVIDENCE)
+    tested = saved(counts.where("t >= 3"))  # the ratio says little about fewer
+    least = max(MIN_EVIDENCE, 2 * math.log(max(tested.count(), 1)))  # chance exceeds 2 ln n in less than one of n tests
+    marked = tested.where(F.col("t") * clean > 20 * F.col("c") * toxic).where(evidence >= least)
     return frozenset([r["unit"] for r in marked.orderBy(evidence.desc(), "unit").select("unit").limit(MAX_LEXICON).collect()]) | frozenset(SEED_WORDS)
 
 

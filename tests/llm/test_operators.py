@@ -20,7 +20,7 @@ from shardmerge.llm.mixing import mixing_weights, rake
 from shardmerge.llm.quality_grades import fit_ordinal, grade_documents, train_grades
 from shardmerge.llm.quality_rules import judge_quality
 from shardmerge.llm.token_files import read_token_files, write_token_files
-from shardmerge.llm.toxicity import score_toxicity, train_toxicity
+from shardmerge.llm.toxicity import learn_lexicon, score_toxicity, train_toxicity
 from shardmerge.llm.vector_search import top_k
 from shardmerge.llm.words import words
 from pyspark.sql import functions as F
@@ -204,3 +204,12 @@ def test_learnt_scores_on_held_out_rows(spark):
     grades = grade_documents(table, train_grades(table.where("doc_id % 2 = 0"), table), name="rated").where("doc_id % 2 = 1").collect()
     assert np.mean([r["rated"]["kept"] == bool(r["grade"]) for r in grades]) > 0.97
     assert len(fit_ordinal([], np.empty(0, int), 2).thresholds) == 2
+
+
+def test_rare_insults_enter_the_lexicon(spark):
+    """Made-up texts: 8 of 1,000 toxic ones have a rare insult that no clean one has."""
+    rng = random.Random(2)
+    plain = ["river", "stone", "cloud", "green", "walks", "slowly", "under", "the"]
+    rows = [(" ".join([*rng.choices(plain, k=12), *(["blorf"] if i < 8 else ["idiot"] if i < 1000 else [])]), int(i < 1000)) for i in range(10_000)]
+    lexicon = learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    assert "blorf" in lexicon and lexicon.isdisjoint(plain)
