@@ -150,6 +150,18 @@ def test_text_scores(docs, texts):
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_every_language_has_its_own_counts(spark):
+    """Made-up texts in 12 languages without common words, the last five with fewer texts."""
+    rng = random.Random(4)
+    rows = []
+    for k in range(12):
+        vocabulary = ["".join(rng.choices("abcdefgh", k=6)) + "ijklmnopqrst"[k] for _ in range(30)]
+        rows += [(len(rows) + i, " ".join(rng.choices(vocabulary, k=40)), f"l{k:02}", "s", str(i)) for i in range(14 if k < 7 else 12)]
+    scores = {r["doc_id"]: r["score"] / r["n_tokens"] for r in score_texts(spark.createDataFrame(rows, SCHEMA), F.col("quality") != "0").collect()}
+    new = [(r[2], scores[r[0]]) for r in rows if r[4] == "0"]
+    assert abs(np.mean([x for lang, x in new if lang < "l07"]) - np.mean([x for lang, x in new if lang >= "l07"])) < 0.1
+
+
 def test_quality_rules(docs, spark):
     judged = judge_quality(docs)
     assert judged.columns == ["doc_id", "text", "lang", "source", "quality"] and judged.count() == docs.count()
