@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shardmerge.functions.expressions import col_of
 
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _BODY = r"(?s)^\s*\[\s*(.*?)\s*\]\s*$"
 
 
@@ -25,17 +26,13 @@ def is_blank(text) -> Column:
 def is_json_array(text) -> Column:
     """True when the text is exactly one valid JSON array.
 
-    ``try_parse_json`` rejects single quotes, NaN and trailing commas but
-    ignores text after the first value; wrapping the text as the first
-    element of a two-element array catches that trailing text.
+    Elements are read as text, so objects may repeat a key. The reader ignores
+    what follows the first value; as the first element of a two-element array,
+    the text must end where its value does.
     """
     t = col_of(text)
-    wrapped = F.concat(F.lit("["), t, F.lit(",0]"))
-    return (
-        F.try_parse_json(t).isNotNull()
-        & F.json_array_length(t).isNotNull()
-        & (F.coalesce(F.json_array_length(wrapped), F.lit(-1)) == 2)
-    )
+    wrapped = F.from_json(F.concat(F.lit("["), t, F.lit(",0]")), "array<string>", _STRICT)
+    return F.coalesce(t.rlike(r"^\s*\[") & (F.size(wrapped) == 2), F.lit(False))
 
 
 def info_state(text) -> Column:

@@ -37,7 +37,8 @@ def latest_rows(rows: DataFrame, id_col: str = "id", scope=(SHARD_COLUMN,)) -> D
 class Fold:
     """``folded``: one row per unit with the receiving shard, its latest id and
     the new pool and entries (``changed`` says whether anything was folded).
-    ``skipped``: unit, shard and reason for every shard left out of the fold."""
+    ``skipped``: unit, shard and reason for every shard left out of the fold,
+    and in ``at_fault`` the shard whose data stopped it."""
 
     folded: DataFrame
     skipped: DataFrame
@@ -62,7 +63,8 @@ def fold_pools(latest: DataFrame, members: Membership) -> Fold:
     ``pa = 0`` takes ``pb`` and the shard's entries; otherwise the pool becomes
     ``pa + pb`` and the entries are the current ones followed by the shard's.
     NULL or blank entries count as ``[]``; a needed entry list that is not a
-    JSON array skips the shard. Element text is kept exactly.
+    JSON array skips the shard. So does a receiving shard without any row, which
+    has nothing to fold into. Element text is kept exactly.
 
     Each unit holds one latest row per shard, so the list folded per unit is
     bounded by the unit's shard count; the fold itself is Spark's
@@ -85,28 +87,27 @@ def fold_pools(latest: DataFrame, members: Membership) -> Fold:
     )
     lists = entry.groupBy(*unit).agg(F.array_sort(F.collect_list("e")).alias("entries"))
     head = F.col("entries")[0]
-    lists = lists.where((head["position"] == 0) & head["present"])
-    skipped_type = "array<struct<shard_id:int,reason:string>>"
+    lists = lists.where(head["position"] == 0)
+    skipped_type = "array<struct<shard_id:int,reason:string,at_fault:int>>"
     init = _state(head["pool"], head["body"], head["valid"], F.lit(False), F.expr(f"cast(array() as {skipped_type})"))
 
     def step(acc, x):
         pa = F.coalesce(acc["pool"], F.lit(0.0)).cast("long")
         pb = F.coalesce(x["pool"], F.lit(0.0)).cast("long")
 
-        def skip(reason):
-            return _state(
-                acc["pool"], acc["body"], acc["valid"], acc["changed"],
-                F.concat(acc["skipped"], F.array(F.struct(x["shard_id"].alias("shard_id"), F.lit(reason).alias("reason")))),
-            )
+        def skip(reason, at_fault):
+            entry = F.struct(x["shard_id"].alias("shard_id"), F.lit(reason).alias("reason"), at_fault["shard_id"].alias("at_fault"))
+            return _state(acc["pool"], acc["body"], acc["valid"], acc["changed"], F.concat(acc["skipped"], F.array(entry)))
 
         take_b = _state(pb, x["body"], F.lit(True), F.lit(True), acc["skipped"])
         add = _state(pa + pb, concat_bodies(acc["body"], x["body"]), F.lit(True), F.lit(True), acc["skipped"])
         return (
-            F.when(~x["present"], skip("no_rows"))
+            F.when(~x["present"], skip("no_rows", x))
             .when(pb == 0, acc)
-            .when((pa == 0) & ~x["valid"], skip("invalid_info"))
+            .when(~head["present"], skip("no_rows", head))
+            .when(~x["valid"], skip("invalid_info", x))
             .when(pa == 0, take_b)
-            .when(~(x["valid"] & acc["valid"]), skip("invalid_info"))
+            .when(~acc["valid"], skip("invalid_info", head))
             .otherwise(add)
         )
 
@@ -114,6 +115,7 @@ def fold_pools(latest: DataFrame, members: Membership) -> Fold:
     folded = lists.select(
         *unit,
         head["shard_id"].alias(SHARD_COLUMN),
+        head["present"].alias("_present"),
         head["id"].alias("id"),
         head["pool"].alias("_old_pool"),
         head["info"].alias("_old_info"),
@@ -127,6 +129,7 @@ def fold_pools(latest: DataFrame, members: Membership) -> Fold:
         F.when(F.col("_s.changed"), wrap_body(F.col("_s.body"))).otherwise(F.col("_old_info")).alias("info"),
         F.col("_s.changed").alias("changed"),
         F.col("_s.skipped").alias("_skipped"),
+        "_present",
     )
-    skipped = result.select(*unit, F.explode("_skipped").alias("_k")).select(*unit, "_k.shard_id", "_k.reason")
-    return Fold(result.drop("_skipped"), skipped)
+    skipped = result.select(*unit, F.explode("_skipped").alias("_k")).select(*unit, "_k.*")
+    return Fold(result.where("_present").drop("_skipped", "_present"), skipped)

@@ -1,4 +1,4 @@
--- Pairs whose prize-pool fold was skipped: B has no rows, or an entry list the fold needs is invalid.
+-- Pairs whose prize-pool fold was skipped: a server has no rows, or an entry list the fold needs is invalid.
 WITH n AS (
   SELECT *, coalesce(TRY_CAST(nullif(regexp_extract(id, '^ *([+-]?[0-9]+)', 1), '') AS BIGINT), 0) AS num
   FROM money_tree_reward
@@ -14,12 +14,13 @@ latest AS (
 ),
 st AS (
   SELECT p.primary_server, p.secondary_server, a.id AS aid, a.ok AS aok, a.body AS abody, b.ok AS bok, b.body AS bbody,
-         b.shard_id IS NOT NULL AS bpresent,
+         b.shard_id IS NOT NULL AS bpresent, a.shard_id IS NOT NULL AS apresent,
          CAST(trunc(coalesce(a.pool, 0)) AS BIGINT) AS pa, CAST(trunc(coalesce(b.pool, 0)) AS BIGINT) AS pb
-  FROM merge_plan p JOIN latest a ON a.shard_id = p.primary_server
+  FROM merge_plan p LEFT JOIN latest a ON a.shard_id = p.primary_server
   LEFT JOIN latest b ON b.shard_id = p.secondary_server
 )
 SELECT primary_server, secondary_server, CAST(secondary_server AS INTEGER) AS shard_id,
-       CASE WHEN NOT bpresent THEN 'no_rows' ELSE 'invalid_info' END AS reason
+       CASE WHEN bpresent AND apresent THEN 'invalid_info' ELSE 'no_rows' END AS reason,
+       CASE WHEN NOT bpresent OR (apresent AND NOT bok) THEN CAST(secondary_server AS INTEGER) ELSE primary_server END AS at_fault
 FROM st
-WHERE NOT bpresent OR (pb <> 0 AND ((pa = 0 AND NOT bok) OR (pa <> 0 AND NOT (aok AND bok))))
+WHERE NOT bpresent OR (pb <> 0 AND (NOT apresent OR NOT bok OR (pa <> 0 AND NOT aok)))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from shardmerge.functions.expressions import leading_integer
+from shardmerge.functions.jsonarray import is_json_array
 from shardmerge.plans import audits, groups, pairs
 from tests.fixtures import build_location
 
@@ -106,3 +108,37 @@ def test_info_states_agree_with_python_json(spark):
             except ValueError:
                 expect = ("invalid", None)
         assert got[c] == expect, c
+
+
+def test_repeated_keys_fold_with_their_text(spark, scratch):
+    _, out = _latest_of(spark, scratch, [(1, "2", 1.0, '[{"a":1,"a":2}]')], [(3, "5", 2.0, '[{"b":1, "b":[3]}]')])
+    assert out["2"] == (3.0, '[{"a":1,"a":2}, {"b":1, "b":[3]}]')
+
+
+def test_array_test_agrees_with_a_json_parser(spark):
+    texts = ["[]", " [1] ", "[1] x", "[1],[2]", "[1],2", '{"a":1}', "['a']", "[NaN]", "[1,]", '[{"a":1,"a":2}]', "[01]", "[1", "[tru]", '"[1]"', "[1 2]", "[1]]", "", '[{"a"}]']
+
+    def is_array(text):
+        try:
+            return isinstance(json.loads(text, parse_constant=int), list)
+        except ValueError:
+            return False
+
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select("t", is_json_array("t")).collect()
+    assert dict(tuple(r) for r in got) == {t: is_array(t) for t in texts}
+
+
+@pytest.mark.parametrize(
+    ("a", "b", "want"),
+    [
+        ([], [(3, "1", 5.0, "[]")], [(3, "no_rows", 1)]),
+        ([(1, "1", 5.0, "[broken")], [(3, "1", 5.0, "[]")], [(3, "invalid_info", 1)]),
+        ([(1, "1", 5.0, "[]")], [(3, "1", 5.0, "[broken")], [(3, "invalid_info", 3)]),
+        ([(1, "1", 5.0, "[]")], [], [(3, "no_rows", 3)]),
+        ([], [(3, "1", 0.5, "[]")], []),
+    ],
+)
+def test_every_lost_pool_is_reported_with_the_server_at_fault(spark, scratch, a, b, want):
+    loc, out = _latest_of(spark, scratch, a, b)
+    assert [(r["shard_id"], r["reason"], r["at_fault"]) for r in pairs.unfolded_prize_pools(spark, loc).collect()] == want
+    assert out == {i: (pool, info) for _, i, pool, info in a}
