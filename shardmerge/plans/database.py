@@ -2,47 +2,59 @@
 
 The steps of :func:`run_merge`:
 
-1. read every shard table at ``location`` (inputs are only read);
+1. compare the columns of the servers that are to be merged; units that differ
+   are refused before anything is written, and the others go on;
 2. skip the units that ``target`` already holds a manifest for;
-3. merge each table by its policy and write it, partitioned by unit, into a
-   fresh attempt folder ``target/_staging/<attempt>/<table>``;
+3. merge each table by its policy and write it, partitioned by unit, to
+   ``target/_staging/<attempt>/<table>``, with a line in a journal once it is whole;
 4. from the *written* data, count rows per unit and table and compare them
-   with rows in − dropped + generated, and look for repeated keys;
+   with rows in − dropped + generated, compare the rows' digests with those
+   taken on writing, and look for repeated keys;
 5. write one manifest per unit that passed, last, under ``target/_manifests``.
 
 A unit is visible only through its manifest, so a stopped run leaves nothing
-half-published; a rerun skips published units and writes the others into a
-new attempt folder, never reading earlier attempts. Spark's file commit
-protocol makes each write all-or-nothing, and a lost executor only reruns
-its tasks.
+half-published. A rerun on the same inputs reads the journal and goes on after
+the last whole table; once all units are checked, it writes nothing. Folders
+without a line in the journal are never read. Spark's file commit protocol makes
+each write all-or-nothing, and a lost executor only reruns its tasks.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shardmerge.operators.rows import row_digests
 from shardmerge.plans import rules
 from shardmerge.plans.policies import policy_for
 from shardmerge.plans.reports import MERGED_KEYS, merged_key_conflicts, table_accounts
-from shardmerge.plans.topology import Membership, load_plan
-from shardmerge.session import default_output, shared_dir
+from shardmerge.plans.topology import POSITION, Membership, load_plan
+from shardmerge.session import default_output, input_fingerprint, shared_dir
+from shardmerge.sources.layouts import ColumnCheck, MixedShards
 from shardmerge.sources.sinks import write_table
 from shardmerge.sources.tables import Shards, list_shard_tables, path_exists
 
+PARALLEL_TABLES = 6  # written at the same time
+_TABLE_ENTRY = "path string, removed string, rows long, digest string"
+
 
 @dataclass
 class MergeRun:
     """``report``: one row per unit and table (policy, rows_a, rows_b,
     rows_out). ``status``: one row per unit (tables_written,
-    conflicting_keys, counts_match, published)."""
+    conflicting_keys, counts_match, published). ``refused``: the units whose
+    servers differ in columns, with the reason; nothing was written for them."""
 
     report: DataFrame
     status: DataFrame
+    refused: DataFrame
     target: str
 
 
@@ -89,19 +101,146 @@ def read_manifests(spark: SparkSession, target: str, unit) -> DataFrame:
 
 
 def read_published(spark: SparkSession, target: str, table: str, unit=("primary_server", "secondary_server")) -> DataFrame:
-    """The published rows of ``table`` for every unit with a manifest."""
+    """The published rows of ``table`` for every unit with a manifest.
+
+    Units may have been published by several runs, and with different columns: a
+    column that a unit's table lacks is NULL there, and one that units store in
+    several types is read as text.
+    """
     manifests = read_manifests(spark, target, list(unit)).where(F.col("table_name") == table)
-    paths = [r["path"] for r in manifests.select("path").distinct().collect()]
-    paths = [p for p in paths if path_exists(spark, p)]
-    if not paths:
+    runs: dict[str, list[str]] = {}
+    for r in manifests.select("path").distinct().orderBy("path").collect():
+        if path_exists(spark, r["path"]):
+            runs.setdefault(r["path"].split(f"/{unit[0]}=")[0], []).append(r["path"])
+    if not runs:
         raise FileNotFoundError(f"no published rows of {table!r} in {target!r}")
-    base = paths[0].split("/" + unit[0] + "=")[0]
-    return spark.read.option("basePath", base).parquet(*paths)
+    parts = [spark.read.option("basePath", base).parquet(*paths) for base, paths in runs.items()]
+    types: dict[str, set[str]] = {}
+    for name, kind in (column for part in parts for column in part.dtypes):
+        types.setdefault(name, set()).add(kind)
+    mixed = {name: F.col(f"`{name}`").cast("string") for name, kinds in types.items() if len(kinds) > 1}
+    parts = [part.withColumns({name: text for name, text in mixed.items() if name in part.columns}) for part in parts]
+    return reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), parts)
 
 
-def _write_staged(spark: SparkSession, df: DataFrame, path: str, unit) -> DataFrame:
-    """Write ``df`` partitioned by unit to a new folder and read it back."""
-    return write_table(spark, df, path, partition_by=unit)
+def _work_name(spark: SparkSession, location: str, names: list[str], settings: tuple) -> str:
+    """Names a merge by its input files and settings, so that a rerun finds its journal."""
+    inputs = input_fingerprint(spark, location, tables=["merge_plan", *names])
+    return hashlib.sha256(repr((inputs, sorted(names), settings)).encode()).hexdigest()[:16]
+
+
+@dataclass
+class Journal:
+    """What a merge has finished, so that it can go on after a stop.
+
+    One line is added per table after its rows are written, and one per unit
+    and table once all are checked. A table that was cut off has no line: it is
+    written anew to another folder and the fragment is never read.
+    """
+
+    spark: SparkSession
+    folder: str
+    unit: list[str]
+
+    def _read(self, kind: str, schema) -> DataFrame:
+        path = f"{self.folder}/{kind}"
+        return self.spark.read.schema(schema).json(path) if path_exists(self.spark, path) else self.spark.createDataFrame([], schema)
+
+    def tables(self) -> dict[str, Row]:
+        rows = self._read("tables", f"{_TABLE_ENTRY}, table_name string").orderBy(F.desc("path")).collect()
+        return {r["table_name"]: r for r in rows if path_exists(self.spark, r["path"])}
+
+    def add_table(self, table: str, entry: tuple) -> None:
+        # a folder for each table, as several are added at the same time
+        self.spark.createDataFrame([entry], _TABLE_ENTRY).coalesce(1).write.mode("append").json(f"{self.folder}/tables/table_name={table}")
+
+    def checked(self) -> DataFrame:
+        return self._read("checked", _manifest_schema(self.unit))
+
+    def add_checked(self, rows: DataFrame) -> None:
+        rows.coalesce(1).write.mode("append").json(f"{self.folder}/checked")  # one small row per unit and table
+
+
+def _write_table(spark: SparkSession, result: rules.Merged, table: str, attempt: str, unit: list[str]) -> tuple:
+    """Write a merged table and the rows its rule removed; returns the journal's entry.
+
+    The sum of the rows' digests is taken while they are written, whatever their
+    order. Rows are first gathered by unit, in files of even size.
+    """
+    seen = Observation()
+    rows = result.out.hint("rebalance", *unit).observe(seen, F.count(F.lit(1)).alias("rows"), row_digests(result.out).alias("digest"))
+    path, removed = f"{attempt}/{table}", None
+    rows.write.mode("errorifexists").partitionBy(*unit).parquet(path)
+    if result.dropped is not None:
+        # kept whole beside the merged table; the reconciliation counts them from there
+        removed = f"{attempt}/_removed/{table}"
+        write_table(spark, result.dropped.select(*result.out.columns).hint("rebalance", *unit), removed, unit)
+    return path, removed, seen.get["rows"], str(seen.get["digest"] or 0)
+
+
+def _read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+
+
+def _damaged(written: dict, wanted: dict, entries: dict, unit: list[str]) -> DataFrame | None:
+    """Units with a table whose stored rows aren't those that were merged.
+
+    The digests of all stored tables are compared with those noted on writing.
+    Only a table that differs is merged again, to find the units concerned.
+    """
+    stored = reduce(DataFrame.union, [df.groupBy(*unit).agg(F.count(F.lit(1)).alias("rows"), row_digests(df).alias("digest")).withColumn("table_name", F.lit(t)) for t, df in written.items()])
+    shared_dir(stored.sparkSession)
+    stored = stored.checkpoint()
+    sums = {r["table_name"]: r for r in stored.groupBy("table_name").agg(F.sum("rows").alias("rows"), F.sum("digest").alias("digest")).collect()}
+    found = []
+    for t, entry in entries.items():
+        now = (sums[t]["rows"], str(sums[t]["digest"])) if t in sums else (0, "0")
+        if now != (entry["rows"], entry["digest"]):
+            right = wanted[t].groupBy(*unit).agg(F.count(F.lit(1)).alias("_rows"), row_digests(wanted[t]).alias("_digest"))
+            both = right.join(stored.where(F.col("table_name") == t), unit, "full")
+            found.append(both.where(~(F.col("rows").eqNullSafe(F.col("_rows")) & F.col("digest").eqNullSafe(F.col("_digest")))).select(*unit))
+    return reduce(DataFrame.union, found).distinct() if found else None
+
+
+def _merge_units(spark: SparkSession, shards: Shards, todo: Membership, names: list[str], options: rules.Options, target: str, work: str) -> DataFrame:
+    """Write and check every table of the units in ``todo``; one row per unit and table.
+
+    What the journal of an earlier run holds is taken from there.
+    """
+    unit = list(todo.unit)
+    journal = Journal(spark, f"{target}/_journal/{work}", unit)
+    if not (known := journal.checked()).isEmpty():
+        return known
+    attempt = f"{target}/_staging/{uuid.uuid4().hex}"
+    results = {t: rules.apply_policy(policy_for(t), t, shards, todo, options) for t in names}
+    missing = [t for t in names if t not in journal.tables()]
+    with ThreadPoolExecutor(PARALLEL_TABLES) as pool:  # small tables don't keep a cluster busy one by one
+        list(pool.map(lambda t: journal.add_table(t, _write_table(spark, results[t], t, attempt, unit)), missing))
+    entries = journal.tables()
+    written = {t: _read_back(spark, entries[t]["path"], r.out) for t, r in results.items()}
+    merged = {t: rules.Merged(written[t], _read_back(spark, entries[t]["removed"], r.out) if r.dropped is not None else None, r.generated) for t, r in results.items()}
+
+    accounts = table_accounts(shards, todo, names, options, merged=merged)
+    keys_of = [(t, ("username", "server_id")) if t == "account" and options.tag_accounts else (t, k) for t, k in MERGED_KEYS]
+    conflicts = merged_key_conflicts(written, unit, keys_of).groupBy(*unit).agg(F.count(F.lit(1)).alias("conflicting_keys"))
+    damaged = _damaged(written, {t: r.out for t, r in results.items()}, entries, unit)
+    whole = Window.partitionBy(*unit)  # one row per table
+    balanced = F.col("rows_in") - F.col("dropped") + F.col("generated") == F.col("rows_out")
+    checked = accounts.join(conflicts, unit, "left").withColumn("conflicting_keys", F.coalesce("conflicting_keys", F.lit(0)))
+    checked = checked.withColumn("tables_written", F.count(F.lit(1)).over(whole).cast("int")).withColumn("counts_match", F.min(balanced).over(whole))
+    if damaged is not None:
+        checked = checked.join(damaged.withColumn("_damaged", F.lit(True)), unit, "left").withColumn("counts_match", F.col("counts_match") & F.col("_damaged").isNull())
+    checked = checked.withColumn("published", F.col("counts_match") & (F.col("conflicting_keys") == 0))
+    bases = F.create_map(*[F.lit(x) for t, e in entries.items() for x in (t, e["path"])])
+    path = F.concat(bases[F.col("table_name")], *[F.concat(F.lit(f"/{u}="), F.col(u).cast("string")) for u in unit])
+    journal.add_checked(checked.withColumn("path", path).select(*_manifest_schema(unit).names))
+    return journal.checked()
+
+
+def _refusals(differences: DataFrame, unit: list[str]) -> DataFrame:
+    """One row per unit that can't be merged, naming servers, tables and columns."""
+    text = F.concat(F.lit("columns differ in "), "table_name", F.lit("."), "column_name", F.lit(" ("), F.array_join("servers", ", "), F.lit(")"))
+    return differences.groupBy(*unit).agg(F.array_join(F.array_sort(F.collect_list(text)), "; ").alias("reason"))
 
 
 def run_merge(
@@ -115,64 +254,29 @@ def run_merge(
     """Merge every unit of the plan (pairs or groups), write, check, publish."""
     check_target(location, target)
     shared_dir(spark)
-    shards = Shards(spark, location)
     plan = load_plan(spark, location)
     full = plan.pairs() if kind == "pair" else plan.groups()
     unit = list(full.unit)
     names = list(tables or list_shard_tables(spark, location))
-
     done = read_manifests(spark, target, unit)
-    done_units = done.select(*unit).distinct()
-    todo_df = full.df.join(done_units, unit, "left_anti")
-    todo = Membership(todo_df, full.unit, full.rows)
-    old = read_manifests(spark, target, unit).join(done_units, unit, "left_semi")
-    report_columns = [*unit, "table_name", "policy", "rows_a", "rows_b", "rows_out"]
-    old_status = old.select(*unit, "tables_written", "conflicting_keys", "counts_match", "published").distinct()
-    if todo_df.isEmpty():
-        return MergeRun(old.select(*report_columns), old_status, target)
-
-    attempt = f"{target}/_staging/{uuid.uuid4().hex}"
-    written = {}
-    merged = {}
-    for t in names:
-        result = rules.apply_policy(policy_for(t), t, shards, todo, options)
-        written[t] = _write_staged(spark, result.out, f"{attempt}/{t}", unit)
-        removed = None
-        if result.dropped is not None:
-            # Rows a rule removes are kept whole in a quarantine next to the
-            # merged table, and the reconciliation counts them from there.
-            removed = _write_staged(spark, result.dropped.select(*result.out.columns), f"{attempt}/_removed/{t}", unit)
-        merged[t] = rules.Merged(written[t], removed, result.generated)
-
-    # One small row per unit and table; the status, manifest and report all read it.
-    accounts = table_accounts(shards, todo, names, options, merged=merged).checkpoint(eager=True)
-    expected = accounts.withColumn("_balanced", F.col("rows_in") - F.col("dropped") + F.col("generated") == F.col("rows_out"))
-    keys_of = [(t, ("username", "server_id")) if t == "account" and options.tag_accounts else (t, k) for t, k in MERGED_KEYS]
-    conflicts = merged_key_conflicts(written, unit, keys_of).groupBy(*unit).agg(F.count(F.lit(1)).alias("conflicting_keys"))
-    status = (
-        expected.groupBy(*unit)
-        .agg(F.count(F.lit(1)).cast("int").alias("tables_written"), F.min(F.col("_balanced").cast("int")).alias("_ok"))
-        .join(conflicts, unit, "left")
-        .select(
-            *unit,
-            "tables_written",
-            F.coalesce("conflicting_keys", F.lit(0)).cast("bigint").alias("conflicting_keys"),
-            (F.col("_ok") == 1).alias("counts_match"),
-        )
-        .withColumn("published", F.col("counts_match") & (F.col("conflicting_keys") == 0))
-    )
-    # Materialise the checks once: the manifests and the returned status must
-    # agree even if inputs were to change between two evaluations.
-    status = status.checkpoint(eager=True)
-    paths = F.concat(F.lit(attempt + "/"), F.col("table_name"), *[F.concat(F.lit(f"/{u}="), F.col(u).cast("string")) for u in unit])
-    manifest = (
-        accounts.join(status.where("published"), unit)
-        .select(*unit, "table_name", "policy", "rows_a", "rows_b", "rows_out", paths.alias("path"), "tables_written", "conflicting_keys", "counts_match", "published")
-    )
-    manifest.repartition(*unit).write.mode("append").partitionBy(*unit).json(f"{target}/_manifests")
-
-    report = old.select(*report_columns).unionByName(accounts.select(*report_columns))
-    return MergeRun(report, old_status.unionByName(status), target)
+    published = done.select(*unit).distinct()
+
+    columns = ColumnCheck(spark, location, names, full.df, unit, POSITION)
+    refused = _refusals(columns.differences(), unit)
+    found = spark.createDataFrame([], _manifest_schema(unit))
+    for members, files in columns.variants(refused):
+        todo = Membership(members.join(published, unit, "left_anti"), full.unit, full.rows)
+        if not todo.df.isEmpty():
+            work = _work_name(spark, location, names, (kind, options, sorted(files.items())))
+            found = found.union(_merge_units(spark, MixedShards(spark, location, files=files), todo, names, options, target, work))
+    ready = found.where("published").join(published, unit, "left_anti")
+    if not ready.isEmpty():
+        ready.repartition(*unit).write.mode("append").partitionBy(*unit).json(f"{target}/_manifests")
+
+    rows = found.unionByName(done.join(found.select(*unit).distinct(), unit, "left_anti"))
+    status = rows.select(*unit, "tables_written", "conflicting_keys", "counts_match", "published").distinct()
+    nothing = refused.select(*unit, F.lit(0).alias("tables_written"), F.lit(0).cast("long").alias("conflicting_keys"), F.lit(False).alias("counts_match"), F.lit(False).alias("published"))
+    return MergeRun(rows.select(*unit, "table_name", "policy", "rows_a", "rows_b", "rows_out"), status.union(nothing), refused, target)
 
 
 def _target(spark: SparkSession, location: str, job: str, target: str | None) -> str:
@@ -194,8 +298,8 @@ def publish_merge(spark: SparkSession, location: str, target: str | None = None)
 
 def resume_merge(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Finish an interrupted merge: published pairs are detected by their
-    manifest and neither rewritten nor re-notified, incomplete staging output
-    of earlier attempts is ignored, and only unfinished pairs run again. On
+    manifest and neither rewritten nor re-notified, whole tables are taken from
+    the journal, and only what is missing is merged again. On
     finished work it changes nothing and returns the same report."""
     return run_merge(spark, location, _target(spark, location, "merge", target)).report
 

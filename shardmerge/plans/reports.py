@@ -18,7 +18,8 @@ from shardmerge.operators.collisions import repeated_values
 from shardmerge.plans import rules
 from shardmerge.plans.policies import policy_for
 from shardmerge.plans.topology import PAIR_UNIT, POSITION, Membership, load_plan
-from shardmerge.sources.tables import SHARD_COLUMN, SHARD_TABLES, Shards
+from shardmerge.sources.layouts import ColumnCheck
+from shardmerge.sources.tables import SHARD_COLUMN, SHARD_TABLES, Shards, list_shard_tables
 
 U = list(PAIR_UNIT)
 
@@ -135,6 +136,19 @@ def key_conflicts(spark: SparkSession, location: str) -> DataFrame:
     return merged_key_conflicts(merged, U)
 
 
+def column_mismatches(spark: SparkSession, location: str) -> DataFrame:
+    """Columns that one server of a planned pair lacks or stores in another type.
+
+    Such a pair can't be merged. ``values_at_risk`` counts what the merge would
+    lose: the column's values in the server that has it, or in B if types differ.
+    """
+    m = load_plan(spark, location).pairs()
+    found = ColumnCheck(spark, location, list_shard_tables(spark, location), m.df, U, POSITION).differences()
+    no_a, no_b = F.col("type_a").isNull(), F.col("type_b").isNull()
+    problem = F.when(no_a, "missing_in_primary").when(no_b, "missing_in_secondary").otherwise("type_differs")
+    return found.select(*U, "table_name", "column_name", problem.alias("problem"), F.when(no_b, F.col("values_a")).otherwise(F.col("values_b")).alias("values_at_risk"))
+
+
 def reconcile_row_counts(spark: SparkSession, location: str) -> DataFrame:
     """Per pair and merged table: rows in − dropped + generated = rows out."""
     shards = Shards(spark, location)

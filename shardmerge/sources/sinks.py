@@ -14,8 +14,3 @@ def write_table(spark: SparkSession, df: DataFrame, path: str, partition_by=(),
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     return spark.read.schema(df.schema).format(fmt).load(path).select(*df.columns)
-
-
-def write_tables(spark: SparkSession, tables: dict, target: str, partition_by=()) -> dict:
-    """Write every table of ``tables`` (name → DataFrame) under ``target``."""
-    return {name: write_table(spark, df, f"{target.rstrip('/')}/{name}", partition_by) for name, df in tables.items()}
