@@ -35,11 +35,14 @@ JOBS = {
     "merge_accounts": pairs.merge_accounts,
     "reconcile_gold_totals": pairs.reconcile_gold_totals,
     "key_conflicts": reports.key_conflicts,
+    "column_mismatch_check": reports.column_mismatch_check,
+    "false_parent_report": reports.false_parent_report,
     "reconcile_row_counts": reports.reconcile_row_counts,
     "merge_readiness_report": reports.merge_readiness_report,
     "resolve_merge_targets": groups.resolve_merge_targets,
     "merge_plan_validation": groups.merge_plan_validation,
     "group_player_names": groups.group_player_names,
+    "rebuild_power_ranking": groups.rebuild_power_ranking,
     "group_guild_names": groups.group_guild_names,
     "group_prize_pool_fold": groups.group_prize_pool_fold,
     "group_prize_pool_skips": groups.group_prize_pool_skips,
@@ -68,6 +71,7 @@ JOBS = {
     "merge_servers": database.merge_servers,
     "publish_merge": database.publish_merge,
     "resume_merge": database.resume_merge,
+    "merge_further_tables": database.merge_further_tables,
     "merge_server_group": database.merge_server_group,
     "stream_wealth_to_root": routes.stream_wealth_to_root,
     "stream_inbox_to_root": routes.stream_inbox_to_root,

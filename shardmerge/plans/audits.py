@@ -49,40 +49,35 @@ def rekey_wealth_check(spark: SparkSession, location: str) -> DataFrame:
     return rekey_sequential(Shards(spark, location).table("wealth")).check
 
 
-def _prefix_related_shards(shards: DataFrame) -> DataFrame:
-    """Shards whose re-keyed ids can coincide with another shard's.
-
-    ``s1 0 n1 = s2 0 n2`` with s1 ≠ s2 needs the text of one server number to
-    start with the other's followed by ``'0'``. Such pairs are found with an
-    equi-join on those prefixes, never by pairing every shard with every other.
-    """
-    s = shards.select(F.col(SHARD_COLUMN).alias("s2"), F.col(SHARD_COLUMN).cast("string").alias("t"))
-    cut = s.where(F.length("t") >= 2).select(
-        "s2", "t", F.explode(F.sequence(F.lit(2), F.length("t"))).alias("i")
-    )
-    prefixes = cut.where(F.substring("t", F.col("i"), F.lit(1)) == "0").select(
-        "s2", F.expr("substring(t, 1, i - 1)").alias("p")
-    )
-    firsts = shards.select(F.col(SHARD_COLUMN).cast("string").alias("p"), F.col(SHARD_COLUMN).alias("s1"))
-    related = prefixes.join(firsts, "p")
-    return related.select(F.col("s1").alias(SHARD_COLUMN)).unionByName(related.select(F.col("s2").alias(SHARD_COLUMN))).distinct()
+CLASH_BLOCK = 100_000  # clashing ids listed by one row before they are spread out
 
 
 def rekey_ambiguity_check(spark: SparkSession, location: str) -> DataFrame:
-    """Re-keyed gold-log ids that two or more servers would generate."""
-    wealth = Shards(spark, location).table("wealth")
-    rekeyed = rekey_sequential(wealth).rows
-    shards = wealth.select(SHARD_COLUMN).distinct()
-    related = _prefix_related_shards(shards)
-    candidates = rekeyed.select(SHARD_COLUMN, "id").join(related, SHARD_COLUMN, "left_semi")
-    return (
-        candidates.groupBy("id")
-        .agg(
-            F.countDistinct(SHARD_COLUMN).cast("int").alias("shard_count"),
-            F.min(SHARD_COLUMN).cast("int").alias("least_shard"),
-            F.max(SHARD_COLUMN).cast("int").alias("greatest_shard"),
-        )
-        .where(F.col("shard_count") >= 2)
+    """Re-keyed gold-log ids that two or more servers would generate.
+
+    Nothing is renumbered: server s with N rows gets ``s 0 n`` for n = 1..N, so
+    its row count says which ids it has. Two servers can only meet if the greater
+    number reads ``s1 0 r``, with r not starting with 0. Then ``s1 0 r 0 n`` is
+    also the first server's number ``r 0 n``, for all n of d digits from
+    10^(d-1) to the least of 10^d - 1, N2 and N1 - r·10^(d+1).
+    """
+    counts = Shards(spark, location).table("wealth").groupBy(SHARD_COLUMN).agg(F.count(F.lit(1)).cast("decimal(38,0)").alias("n"))
+    text = F.col(SHARD_COLUMN).cast("string")
+    first = counts.select(text.alias("prefix"), F.col(SHARD_COLUMN).alias("s1"), F.col("n").alias("n1"))
+    cuts = counts.select(F.col(SHARD_COLUMN).alias("s2"), F.col("n").alias("n2"), text.alias("t"), F.explode(F.sequence(F.lit(1), F.length(text))).alias("i"))
+    cuts = cuts.where(F.expr("i > 1 AND substring(t, i, 2) rlike '0[1-9]'"))
+    related = cuts.select("s2", "n2", "t", F.expr("substring(t, 1, i - 1)").alias("prefix"), F.expr("substring(t, i + 1)").cast("decimal(38,0)").alias("r")).join(first, "prefix")
+    digits = related.select("*", F.explode(F.sequence(F.lit(1), F.length(F.col("n2").cast("string")))).alias("d"))
+    power = lambda k: F.rpad(F.lit("1"), k + 1, "0").cast("decimal(38,0)")
+    low, high = power(F.col("d") - 1), F.least(power(F.col("d")) - 1, F.col("n2"), F.col("n1") - F.col("r") * power(F.col("d") + 1))
+    spans = digits.select("s1", "s2", "t", low.cast("long").alias("low"), high.cast("long").alias("high")).where("low <= high")
+    blocks = spans.select("s1", "s2", "t", "high", F.explode(F.sequence("low", "high", F.lit(CLASH_BLOCK).cast("long"))).alias("at"))
+    numbers = blocks.select("s1", "s2", "t", F.explode(F.sequence("at", F.least(F.col("high"), F.col("at") + CLASH_BLOCK - 1))).alias("n"))
+    ids = numbers.select(F.concat("t", F.lit("0"), F.col("n").cast("string")).alias("id"), F.explode(F.array("s1", "s2")).alias("s"))
+    return ids.groupBy("id").agg(
+        F.countDistinct("s").cast("int").alias("shard_count"),
+        F.min("s").cast("int").alias("least_shard"),
+        F.max("s").cast("int").alias("greatest_shard"),
     )
 
 

@@ -22,6 +22,7 @@ each write all-or-nothing, and a lost executor only reruns its tasks.
 from __future__ import annotations
 
 import hashlib
+import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -35,11 +36,11 @@ from shardmerge.operators.rows import row_digests
 from shardmerge.plans import rules
 from shardmerge.plans.policies import policy_for
 from shardmerge.plans.reports import MERGED_KEYS, merged_key_conflicts, table_accounts
-from shardmerge.plans.topology import POSITION, Membership, load_plan
+from shardmerge.plans.topology import PAIR_UNIT, POSITION, Membership, load_plan
 from shardmerge.session import default_output, input_fingerprint, shared_dir
 from shardmerge.sources.layouts import ColumnCheck, MixedShards
 from shardmerge.sources.sinks import write_table
-from shardmerge.sources.tables import Shards, list_shard_tables, path_exists
+from shardmerge.sources.tables import SHARD_TABLES, Shards, list_shard_tables, path_exists
 
 PARALLEL_TABLES = 6  # written at the same time
 _TABLE_ENTRY = "path string, removed string, rows long, digest string"
@@ -83,6 +84,7 @@ def _manifest_schema(unit) -> T.StructType:
         T.StructField("rows_b", T.LongType()),
         T.StructField("rows_out", T.LongType()),
         T.StructField("path", T.StringType()),
+        T.StructField("columns", T.StringType()),  # the merged table's schema, as a table without rows has no files
         T.StructField("tables_written", T.IntegerType()),
         T.StructField("conflicting_keys", T.LongType()),
         T.StructField("counts_match", T.BooleanType()),
@@ -113,7 +115,10 @@ def read_published(spark: SparkSession, target: str, table: str, unit=("primary_
         if path_exists(spark, r["path"]):
             runs.setdefault(r["path"].split(f"/{unit[0]}=")[0], []).append(r["path"])
     if not runs:
-        raise FileNotFoundError(f"no published rows of {table!r} in {target!r}")
+        entry = manifests.first()
+        if entry is None:
+            raise FileNotFoundError(f"no published table {table!r} in {target!r}")
+        return spark.createDataFrame([], T.StructType.fromJson(json.loads(entry["columns"])))
     parts = [spark.read.option("basePath", base).parquet(*paths) for base, paths in runs.items()]
     types: dict[str, set[str]] = {}
     for name, kind in (column for part in parts for column in part.dtypes):
@@ -233,7 +238,8 @@ def _merge_units(spark: SparkSession, shards: Shards, todo: Membership, names: l
     checked = checked.withColumn("published", F.col("counts_match") & (F.col("conflicting_keys") == 0))
     bases = F.create_map(*[F.lit(x) for t, e in entries.items() for x in (t, e["path"])])
     path = F.concat(bases[F.col("table_name")], *[F.concat(F.lit(f"/{u}="), F.col(u).cast("string")) for u in unit])
-    journal.add_checked(checked.withColumn("path", path).select(*_manifest_schema(unit).names))
+    columns = F.create_map(*[F.lit(x) for t, r in results.items() for x in (t, r.out.schema.json())])[F.col("table_name")]
+    journal.add_checked(checked.withColumn("path", path).withColumn("columns", columns).select(*_manifest_schema(unit).names))
     return journal.checked()
 
 
@@ -304,6 +310,25 @@ def resume_merge(spark: SparkSession, location: str, target: str | None = None)
     return run_merge(spark, location, _target(spark, location, "merge", target)).report
 
 
+def merge_further_tables(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Merge the tables that a server's database holds beyond the usual eleven.
+
+    The tables are those found at ``location``. The report also has each merged
+    table's greatest id (``rid`` where that is its key), NULL without one.
+    """
+    names = [t for t in list_shard_tables(spark, location) if t not in SHARD_TABLES]
+    target = _target(spark, location, "further-tables", target)
+    report, unit, greatest = run_merge(spark, location, target, tables=names).report, list(PAIR_UNIT), []
+    for t in names:
+        rows = read_published(spark, target, t)
+        key = next((c for c in ("id", "rid") if c in rows.columns), None)
+        if key:
+            greatest.append(rows.groupBy(*unit).agg(F.max(F.col(key).cast("long")).alias("greatest_id")).withColumn("table_name", F.lit(t)))
+    if not greatest:
+        return report.withColumn("greatest_id", F.lit(None).cast("long"))
+    return report.join(reduce(DataFrame.unionByName, greatest), [*unit, "table_name"], "left")
+
+
 def merge_server_group(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Merge every server of each merge group in one pass (shard k offset by
     k × 20,000,000, many-way renames, pools folded in group order); returns

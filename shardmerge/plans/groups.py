@@ -9,17 +9,22 @@ first column is ``root_server``.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shardmerge.functions.expressions import OFFSET_STEP, server_suffix
+from shardmerge.operators.clean import drop_bots
 from shardmerge.operators.collisions import colliding_values, first_positions, mark_members
 from shardmerge.operators.keys import offset_by_position
+from shardmerge.operators.ordering import BEFORE, totals_before
 from shardmerge.operators.pool import fold_pools, latest_rows
 from shardmerge.plans import rules
 from shardmerge.plans.topology import GROUP_UNIT, POSITION, Membership, MergePlan, checked_broadcast, load_plan, reachable
+from shardmerge.session import default_output
+from shardmerge.sources.sinks import write_table
 from shardmerge.sources.tables import SHARD_COLUMN, Shards
 
 G = list(GROUP_UNIT)
@@ -46,6 +51,30 @@ def group_player_names(spark: SparkSession, location: str) -> DataFrame:
     return rules.merge_players(shards, m).out.select(*G, SHARD_COLUMN, "id", "name", "server_id")
 
 
+def rebuild_power_ranking(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Rank every merged server's players by power, as a merge empties the rankings.
+
+    ``new_rank`` counts the players of the whole group with more power, and
+    ``old_rank`` those of the player's own server; equal powers share a rank. Bots
+    are left out. Ranks are computed on the distinct powers, so no task sorts a
+    whole group. The ranking is written to ``target``, one folder per merged
+    server, and read back.
+    """
+    shards, m = _setup(spark, location, include_unplanned=False)
+    rows = drop_bots(m.attach(shards.table("title_fight"))).kept.select(*G, SHARD_COLUMN, "player_id", "power")
+
+    def ranks(groups: list[str], name: str) -> DataFrame:
+        powers = rows.groupBy(*groups, "power").agg(F.count(F.lit(1)).alias("_players"))
+        placed = totals_before(powers, groups, [F.desc("power")], F.col("_players"))
+        return placed.select(*groups, "power", (F.col(BEFORE) + 1).cast("int").alias(name))
+
+    names = group_player_names(spark, location).select(SHARD_COLUMN, F.col("id").alias("player_id"), "name").dropDuplicates([SHARD_COLUMN, "player_id"])
+    ranked = rows.join(ranks(G, "new_rank"), [*G, "power"], "left").join(ranks([SHARD_COLUMN], "old_rank"), [SHARD_COLUMN, "power"], "left")
+    result = ranked.join(names, [SHARD_COLUMN, "player_id"], "left").select(*G, SHARD_COLUMN, "player_id", "name", "power", "old_rank", "new_rank")
+    target = f"{target or default_output(spark, location, 'power-ranking')}/{uuid.uuid4().hex}"
+    return write_table(spark, result.hint("rebalance", *G), target, partition_by=G)
+
+
 def group_guild_names(spark: SparkSession, location: str) -> DataFrame:
     """Final guild names (suffixed once when the name is in two or more
     shards) and owner names (suffixed when an earlier shard uses them)."""

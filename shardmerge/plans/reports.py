@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from shardmerge.functions.expressions import is_bot_id
 from shardmerge.operators.clean import drop_orphans
 from shardmerge.operators.collisions import repeated_values
+from shardmerge.operators.keys import offset_by_position
 from shardmerge.plans import rules
+from shardmerge.plans.audits import REFERENCES
 from shardmerge.plans.policies import policy_for
 from shardmerge.plans.topology import PAIR_UNIT, POSITION, Membership, load_plan
 from shardmerge.sources.layouts import ColumnCheck
@@ -75,6 +77,8 @@ def merged_key_conflicts(merged: dict, unit, keys_of=MERGED_KEYS) -> DataFrame:
     (one shuffle) covers every table.
     """
     keys = [_keys(merged[t], unit, t, k) for t, k in keys_of if t in merged]
+    if not keys:  # none of the tables has a key
+        return _repeats(_keys(next(iter(merged.values())).limit(0), unit, "", SHARD_COLUMN), unit)
     return _repeats(reduce(DataFrame.unionByName, keys), unit)
 
 
@@ -136,7 +140,7 @@ def key_conflicts(spark: SparkSession, location: str) -> DataFrame:
     return merged_key_conflicts(merged, U)
 
 
-def column_mismatches(spark: SparkSession, location: str) -> DataFrame:
+def column_mismatch_check(spark: SparkSession, location: str) -> DataFrame:
     """Columns that one server of a planned pair lacks or stores in another type.
 
     Such a pair can't be merged. ``values_at_risk`` counts what the merge would
@@ -149,6 +153,40 @@ def column_mismatches(spark: SparkSession, location: str) -> DataFrame:
     return found.select(*U, "table_name", "column_name", problem.alias("problem"), F.when(no_b, F.col("values_a")).otherwise(F.col("values_b")).alias("values_at_risk"))
 
 
+# What the references in REFERENCES point at: parent table → its key.
+PARENT_KEYS = {"player": "id", "letters": "id", "master_relation": "id"}
+
+
+def false_parent_report(spark: SparkSession, location: str) -> DataFrame:
+    """References that equal a key of the pair's other server once both share a database.
+
+    Relation ids and their references count as moved by the merge. Every table is
+    read once: its keys and its references become entries of one index, which is
+    grouped by value. Entries are counted first, so a value that very many rows
+    hold is one entry, and a value has at most one per reference and server.
+    """
+    shards, m = Shards(spark, location), load_plan(spark, location).pairs()
+    parts = []
+    for table in sorted({t for t, *_ in REFERENCES} | set(PARENT_KEYS)):
+        own = [(parent, fk, f"{t}.{fk}") for t, fk, parent, _ in REFERENCES if t == table]
+        if table in PARENT_KEYS:
+            own.append((table, PARENT_KEYS[table], None))
+        rows = m.attach(shards.table(table).select(SHARD_COLUMN, *{c for _, c, _ in own}))
+        for moved, column in (("master_relation", "id"), ("master_daily_target", "rid")):
+            rows = offset_by_position(rows, column) if table == moved else rows
+        entry = [F.struct(F.lit(parent).alias("parent"), F.col(c).cast("string").alias("key_value"), F.lit(name).cast("string").alias("reference")) for parent, c, name in own]
+        parts.append(rows.select(*U, SHARD_COLUMN, POSITION, F.inline(F.array(*entry))))
+    entries = reduce(DataFrame.unionByName, parts).where(F.col("key_value").isNotNull())
+    counted = entries.groupBy(*U, "parent", "key_value", "reference", SHARD_COLUMN, POSITION).agg(F.count(F.lit(1)).alias("row_count"))
+    is_key, is_reference = F.col("reference").isNull(), F.col("reference").isNotNull()
+    found = counted.groupBy(*U, "key_value", "parent").agg(
+        F.collect_set(F.when(is_key, F.col(POSITION))).alias("_keys"),
+        F.collect_list(F.when(is_reference, F.struct("reference", SHARD_COLUMN, POSITION, "row_count"))).alias("_references"),
+    )
+    other = found.where(F.size("_keys") > 0).select(*U, "key_value", "_keys", F.inline("_references")).where(F.array_contains("_keys", 1 - F.col(POSITION)))
+    return other.select(*U, "reference", SHARD_COLUMN, "key_value", "row_count", F.array_contains("_keys", F.col(POSITION)).alias("has_own_parent"))
+
+
 def reconcile_row_counts(spark: SparkSession, location: str) -> DataFrame:
     """Per pair and merged table: rows in − dropped + generated = rows out."""
     shards = Shards(spark, location)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shardmerge.plans import database
 from shardmerge.plans.database import read_published, run_merge
-from shardmerge.plans.reports import column_mismatches
+from shardmerge.plans.reports import column_mismatch_check
 from tests.fixtures import build_location, frame
 
 TABLES = ["player", "letters", "wealth"]
@@ -94,7 +94,7 @@ def test_only_the_pair_with_other_columns_is_refused(spark, scratch):
     players.where(other).drop("vip").withColumn("level", F.col("level").cast("string")).write.mode("append").partitionBy("shard_id").parquet(f"{loc}/players")
     os.rename(f"{loc}/player.parquet", f"{scratch}/unused")
     os.rename(f"{loc}/players", f"{loc}/player.parquet")
-    found = sorted(tuple(r) for r in column_mismatches(spark, loc).collect())
+    found = sorted(tuple(r) for r in column_mismatch_check(spark, loc).collect())
     assert found == [(1, 3, "player", "level", "type_differs", 3), (1, 3, "player", "vip", "missing_in_secondary", 3)]
     run = run_merge(spark, loc, f"{scratch}/out", tables=["player", "wealth"])
     assert {(r["primary_server"], r["tables_written"], r["published"]) for r in run.status.collect()} == {(1, 0, False), (2, 2, True), (5, 2, True)}
