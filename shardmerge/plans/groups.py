@@ -22,7 +22,7 @@ from shardmerge.operators.keys import offset_by_position
 from shardmerge.operators.ordering import BEFORE, totals_before
 from shardmerge.operators.pool import fold_pools, latest_rows
 from shardmerge.plans import rules
-from shardmerge.plans.topology import GROUP_UNIT, POSITION, Membership, MergePlan, checked_broadcast, load_plan, reachable
+from shardmerge.plans.topology import GROUP_UNIT, POSITION, Membership, MergePlan, checked_broadcast, followed, load_plan, reachable
 from shardmerge.session import default_output
 from shardmerge.sources.sinks import write_table
 from shardmerge.sources.tables import SHARD_COLUMN, Shards
@@ -165,7 +165,11 @@ def merge_plan_validation(spark: SparkSession, location: str) -> DataFrame:
     plan = mp.plan
     known = Shards(spark, location).table("player").select(F.col(SHARD_COLUMN).cast("bigint").alias("_s")).distinct()
     links = plan.select(F.col("secondary_server").alias("server"), F.col("primary_server").cast("bigint").alias("cur"))
-    walk = reachable(links).where("server = cur").select(F.col("server").alias("secondary_server"), F.lit(True).alias("_cycle"))
+    if links.groupBy("server").count().where("count > 1").isEmpty():
+        on_cycle = followed(links).where("looping").select("cur").distinct()
+    else:  # a server with several links can lie on several ways, so all of them are followed
+        on_cycle = reachable(links).where("server = cur").select("cur")
+    walk = on_cycle.select(F.col("cur").alias("secondary_server"), F.lit(True).alias("_cycle"))
     dup = plan.groupBy("secondary_server").agg((F.count(F.lit(1)) > 1).alias("_dup"))
     k1 = known.select(F.col("_s").alias("secondary_server"), F.lit(True).alias("_sec_known"))
     k2 = known.select(F.col("_s").cast("int").alias("primary_server"), F.lit(True).alias("_pri_known"))

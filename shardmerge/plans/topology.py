@@ -130,6 +130,28 @@ def reachable(links: DataFrame) -> DataFrame:
         count = found
 
 
+def followed(links: DataFrame) -> DataFrame:
+    """Where each ``server`` ends when links are followed: ``cur``, ``hops`` and ``looping``.
+
+    A server may have one link. Only one row per server is kept: each round joins
+    the rows with themselves, so every pointer jumps as far again as it has come,
+    and a chain of n links takes about log2(n) rounds. Pointers that still move
+    after that go round a cycle, and then every server of the cycle is the ``cur``
+    of some row.
+    """
+    from shardmerge.session import shared_dir
+
+    shared_dir(links.sparkSession)
+    rows = links.select("server", "cur", F.lit(1).cast("long").alias("hops"), F.lit(True).alias("looping")).checkpoint()
+    for _ in range(rows.count().bit_length() + 1):
+        onward = rows.select(F.col("server").alias("cur"), F.col("cur").alias("_to"), F.col("hops").alias("_more"))
+        moved = rows.join(onward, "cur", "left")
+        rows = moved.select("server", F.coalesce("_to", "cur").alias("cur"), (F.col("hops") + F.coalesce("_more", F.lit(0))).alias("hops"), F.col("_to").isNotNull().alias("looping")).checkpoint()
+        if rows.where("looping").isEmpty():
+            break
+    return rows
+
+
 class MergePlan:
     """The merge_plan table and the units derived from it."""
 
@@ -163,30 +185,13 @@ class MergePlan:
         root can be reached lies on or before a cycle; the plan is rejected
         when the result is evaluated.
         """
-        links = self.plan.select(F.col("secondary_server").cast("int").alias("server"), F.col("primary_server").alias("cur"))
-        servers = links.select("server").union(links.select("cur")).distinct()
-        walk = servers.select("server", F.col("server").alias("cur"), F.lit(0).alias("hops")).unionByName(reachable(links))
-        secondaries = self.plan.select(F.col("secondary_server").cast("int").alias("cur")).distinct().withColumn("_linked", F.lit(True))
-        ends = walk.join(F.broadcast(secondaries), "cur", "left")
-        resolved = ends.groupBy("server").agg(
-            F.max(F.when(F.col("_linked").isNull(), F.struct("hops", "cur"))).alias("_root"),
-            F.count(F.when(F.col("_linked").isNull(), 1)).alias("_roots"),
-        )
-        return resolved.select(
-            F.col("server").cast("int").alias("server"),
-            F.when(
-                F.col("_root").isNull(),
-                F.raise_error(F.concat(F.lit("merge plan has a cycle through server "), F.col("server").cast("string"))),
-            )
-            .when(
-                F.col("_roots") > 1,
-                F.raise_error(F.concat(F.lit("merge plan merges server away twice: "), F.col("server").cast("string"))),
-            )
-            .otherwise(F.col("_root.cur"))
-            .cast("int")
-            .alias("root_server"),
-            F.col("_root.hops").cast("int").alias("hops"),
-        )
+        links = self.plan.groupBy(F.col("secondary_server").cast("int").alias("server")).agg(F.min("primary_server").alias("cur"), F.max("primary_server").alias("_last"))
+        ends = followed(links).join(links.select("server", (F.col("cur") != F.col("_last")).alias("_twice")), "server")
+        roots = self.plan.select(F.col("primary_server").alias("server")).distinct().join(links, "server", "left_anti")
+        roots = roots.select("server", F.col("server").alias("cur"), F.lit(0).cast("long").alias("hops"), F.lit(False).alias("looping"), F.lit(False).alias("_twice"))
+        fault = lambda text: F.raise_error(F.concat(F.lit(text), F.col("server").cast("string")))
+        root = F.when(F.col("_twice"), fault("merge plan merges server away twice: ")).when(F.col("looping"), fault("merge plan has a cycle through server "))
+        return ends.unionByName(roots).select("server", root.otherwise(F.col("cur")).cast("int").alias("root_server"), F.col("hops").cast("int").alias("hops"))
 
     def groups(self, include_unplanned: bool = True) -> Membership:
         """Group membership: root at position 0, then ascending server number.

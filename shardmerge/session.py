@@ -78,3 +78,10 @@ def default_output(spark: SparkSession, location: str, job: str, tables=None) ->
     """Deterministic output folder of ``job`` on ``location`` inside the shared
     folder; a rerun on the same inputs finds its earlier output and state."""
     return f"{shared_dir(spark)}/shardmerge/{job}-{input_fingerprint(spark, location, tables)}"
+
+
+def stream_output(spark: SparkSession, location: str, job: str) -> str:
+    """Output folder of a stream that reads ``location``. It stays the same when
+    files arrive there, so that the stream finds its state and goes on."""
+    place = hashlib.sha256(location.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/shardmerge/{job}-{place}"

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardmerge.plans.topology import load_plan
-from shardmerge.session import default_output, shared_dir
+from shardmerge.session import shared_dir, stream_output
 from shardmerge.sources.tables import SHARD_COLUMN, path_exists, stream_table
 
 
@@ -37,7 +37,8 @@ def _route(stream: DataFrame, routing: DataFrame) -> DataFrame:
     return routed.select(F.coalesce(F.col("root_server"), F.col(SHARD_COLUMN)).cast("int").alias("root_server"), *stream.columns)
 
 
-def _run_to_sink(routed: DataFrame, target: str, query_name: str) -> None:
+def _run_to_sink(spark: SparkSession, routed: DataFrame, target: str, query_name: str) -> DataFrame:
+    """Route what has arrived and return the whole table, empty if nothing ever has."""
     query = (
         routed.writeStream.format("parquet")
         .option("checkpointLocation", f"{target}/_checkpoint")
@@ -47,27 +48,26 @@ def _run_to_sink(routed: DataFrame, target: str, query_name: str) -> None:
         .start(f"{target}/table")
     )
     query.awaitTermination()
+    if not path_exists(spark, f"{target}/table"):
+        return spark.createDataFrame([], routed.schema)
+    return spark.read.schema(routed.schema).parquet(f"{target}/table").select(*routed.columns)
 
 
 def stream_wealth_to_root(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Route every gold-log row, unchanged and not re-keyed, to its root's
     merged log; late and out-of-order rows are kept."""
-    target = target or default_output(spark, location, "stream-wealth-to-root", tables=("merge_plan", "wealth"))
+    target = target or stream_output(spark, location, "stream-wealth-to-root")
     stream = stream_table(spark, location, "wealth")
-    _run_to_sink(_route(stream, _routing(spark, location)), target, "wealth_to_root")
-    out = spark.read.parquet(f"{target}/table")
-    return out.select("root_server", *stream.columns)
+    return _run_to_sink(spark, _route(stream, _routing(spark, location)), target, "wealth_to_root")
 
 
 def stream_inbox_to_root(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Route inbox rows to their root's merged inbox, dropping blank ('')
     recipients; NULL recipients and repeated rows stay."""
-    target = target or default_output(spark, location, "stream-inbox-to-root", tables=("merge_plan", "letters_player"))
+    target = target or stream_output(spark, location, "stream-inbox-to-root")
     stream = stream_table(spark, location, "letters_player")
     kept = stream.where(F.col("player_id").isNull() | (F.col("player_id") != ""))
-    _run_to_sink(_route(kept, _routing(spark, location)), target, "inbox_to_root")
-    out = spark.read.parquet(f"{target}/table")
-    return out.select("root_server", *stream.columns)
+    return _run_to_sink(spark, _route(kept, _routing(spark, location)), target, "inbox_to_root")
 
 
 def stream_wealth_id_conflicts(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
@@ -81,7 +81,7 @@ def stream_wealth_id_conflicts(spark: SparkSession, location: str, target: str |
     attempt, and nothing is ever deleted; the current answer is the latest
     batch's update per key, so repeats of a batch do not change it.
     """
-    target = target or default_output(spark, location, "stream-wealth-id-conflicts", tables=("merge_plan", "wealth"))
+    target = target or stream_output(spark, location, "stream-wealth-id-conflicts")
     stream = stream_table(spark, location, "wealth")
     routed = _route(stream.select(SHARD_COLUMN, "id"), _routing(spark, location))
     counts = routed.groupBy("root_server", "id").agg(
@@ -95,6 +95,8 @@ def stream_wealth_id_conflicts(spark: SparkSession, location: str, target: str |
         )
         clashing.write.mode("errorifexists").parquet(f"{updates}/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
+    # the state holds every id ever seen, so it is kept on disk and not in the executors' heap
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     query = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", f"{target}/_checkpoint")

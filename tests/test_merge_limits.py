@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shardmerge.functions.expressions import leading_integer, loose_name_key
 from shardmerge.functions.jsonarray import info_state
 from shardmerge.plans import database, groups
+from shardmerge.plans.topology import MergePlan
 from tests.fixtures import build_location
 
 
@@ -37,6 +38,21 @@ def test_long_chain_resolves(spark, scratch):
     assert got == {k: (1, k - 1) for k in range(1, 301)}
 
 
+def test_a_chain_of_100_000_servers_keeps_one_row_each(spark):
+    plan = spark.range(1, 100_000).selectExpr("id + 1 AS secondary_server", "id AS primary_server", "1 AS stage", "timestamp_ntz'2024-01-01' AS planned_at")
+    assert tuple(MergePlan(plan).targets().agg(F.max("hops"), F.max("root_server"), F.count("server")).first()) == (99_999, 1, 100_000)
+
+
+def test_cycles_with_and_without_a_second_link(spark, scratch):
+    loc = build_location(spark, f"{scratch}/a", _players(*range(1, 9)), plan=((1, 2), (2, 3), (3, 1), (4, 1), (5, 4), (7, 6)))
+    assert sorted(tuple(r) for r in groups.merge_plan_validation(spark, loc).collect()) == [(1, 2, "cycle"), (2, 3, "cycle"), (3, 1, "cycle")]
+    loc = build_location(spark, f"{scratch}/b", _players(*range(1, 9)), plan=((1, 2), (1, 4), (2, 1), (5, 6), (5, 7)))
+    found = sorted(tuple(r) for r in groups.merge_plan_validation(spark, loc).collect())
+    assert found == [(1, 2, "cycle"), (1, 4, "cycle"), (2, 1, "cycle"), (5, 6, "duplicate_secondary"), (5, 7, "duplicate_secondary")]
+    with pytest.raises(Exception, match="merges server away twice"):
+        groups.resolve_merge_targets(spark, build_location(spark, f"{scratch}/c", {}, plan=((1, 2), (1, 3)))).collect()
+
+
 @pytest.mark.parametrize(("a", "b", "same"), [("straße", "STRASSE", True), ("οδοσ", "ΟΔΟΣ", True), ("οδος", "ΟΔΟΣ", True), ("ẞ", "ss", True), ("ı", "i", False), ("Ab  ", "aB", True)])
 def test_loose_names(spark, a, b, same):
     row = spark.createDataFrame([(a, b)], "a string, b string").repartition(1).select((loose_name_key(F.col("a")) == loose_name_key(F.col("b"))).alias("same")).first()

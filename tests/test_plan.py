@@ -22,7 +22,7 @@ def test_roots_and_hops(spark, scratch):
 
 def test_cycle_rejected(spark, scratch):
     loc = build_location(spark, scratch, _players(1, 2, 3), plan=((1, 2), (2, 1), (3, 1)))
-    with pytest.raises((PySparkException, Exception)):
+    with pytest.raises(PySparkException, match="cycle through server"):
         groups.resolve_merge_targets(spark, loc).collect()
     problems = sorted(tuple(r) for r in groups.merge_plan_validation(spark, loc).collect())
     assert problems == [(1, 2, "cycle"), (2, 1, "cycle")]

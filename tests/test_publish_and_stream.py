@@ -9,6 +9,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from shardmerge.__main__ import main
 from shardmerge.plans.database import read_published, run_merge
 from shardmerge.streaming import routes
 from tests.fixtures import build_location, frame
@@ -84,6 +85,26 @@ def test_stream_restart_neither_loses_nor_repeats(spark, scratch):
     assert third.count() == 11
 
 
+def test_streams_go_on_in_their_default_folder(spark, scratch):
+    """Nothing has arrived at first; then an id clashes with one that came before the stop."""
+    loc = build_location(spark, f"{scratch}/in", {}, plan=((3, 1),))
+    assert routes.stream_inbox_to_root(spark, loc).count() == routes.stream_wealth_to_root(spark, loc).count() == 0
+    counts = []
+    for batch in ([{"shard_id": 1, "id": "7"}, {"shard_id": 1, "id": "8"}], [{"shard_id": 3, "id": "7"}]):
+        frame(spark, "wealth", batch).coalesce(1).write.mode("append").parquet(f"{loc}/wealth.parquet")
+        clashes = [tuple(r) for r in routes.stream_wealth_id_conflicts(spark, loc).collect()]
+        counts.append((routes.stream_wealth_to_root(spark, loc).count(), clashes))
+    assert counts == [(2, []), (3, [(1, "7", 2, 2)])]
+
+
+def test_target_option(spark, scratch, capsys):
+    loc = build_location(spark, f"{scratch}/in", _clean_shards())
+    main(["rebuild_power_ranking", loc, "--target", f"{scratch}/ranks"])
+    assert "new_rank" in capsys.readouterr().out and os.listdir(f"{scratch}/ranks")
+    with pytest.raises(SystemExit):
+        main(["merge_players", loc, "--target", scratch])
+
+
 def test_removed_rows_are_quarantined(spark, scratch):
     loc = build_location(spark, os.path.join(scratch, "in"), _clean_shards())
     target = os.path.join(scratch, "out")
