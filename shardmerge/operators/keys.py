@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardmerge.functions.expressions import OFFSET_STEP, sequential_id
-from shardmerge.plans.topology import POSITION
+from shardmerge.plans.topology import POSITION, checked_broadcast
+from shardmerge.session import shared_dir
 from shardmerge.sources.tables import SHARD_COLUMN
 
 
@@ -72,7 +73,10 @@ def rekey_sequential(
     shard_sizes = rows.groupBy(SHARD_COLUMN).agg(
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(bucket_rows))).cast("long").alias("_buckets")
     )
-    bucketed = rows.join(shard_sizes, SHARD_COLUMN).withColumn(
+    # one row per server, counted before it is broadcast: a join by server would put a large one into one task
+    shared_dir(rows.sparkSession)
+    shard_sizes = shard_sizes.checkpoint()
+    bucketed = rows.join(checked_broadcast(shard_sizes, shard_sizes.count()), SHARD_COLUMN).withColumn(
         "_bucket", F.pmod(F.xxhash64(F.col(id_col)), F.col("_buckets")).cast("long")
     )
     sizes = bucketed.groupBy(SHARD_COLUMN, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
