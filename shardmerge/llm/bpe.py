@@ -152,13 +152,13 @@ class KnownWords(dict):
 
     LIMIT = 600_000
 
-    def __init__(self, encode) -> None:
+    def __init__(self, encode, limit: int = LIMIT) -> None:
         super().__init__()
-        self.encode = encode
+        self.encode, self.limit = encode, limit
 
     def ids(self, texts: list[list[bytes]]) -> list[bytes]:
         """The packed ids of texts given as lists of words."""
-        if len(self) > self.LIMIT:
+        if len(self) > self.limit:
             self.clear()
         new = list(set().union(*texts).difference(self))
         self.update(zip(new, self.encode(new), strict=True))

@@ -9,11 +9,12 @@ what the lexicon holds.
 
 from __future__ import annotations
 
+import atexit
 import os
 import tempfile
 from collections import Counter
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from shardmerge.llm.frames import add_struct, map_rows, read_documents
 from shardmerge.llm.words import encoded
 
 LEXICON_WORDS = 1 << 16
+KEPT_WORDS = 150_000  # by a worker, in memory
 MAX_BYTES = 40  # longer words are merged afresh
 
 
@@ -131,10 +133,13 @@ class Lexicon:
         return encode
 
 
-@cache
+@lru_cache(maxsize=1)
 def lexicon_words(lexicon: str, tokenizer_file: str) -> KnownWords:
-    """The words of a lexicon that Spark has sent, kept by a worker for its next tasks."""
-    return KnownWords(Lexicon(SparkFiles.get(lexicon)).encoder(word_encoder(tokenizer_file)))
+    """The words of the lexicon in use, kept by a worker for its next tasks.
+
+    Frequent words are quickly found in the lexicon again, so few are kept.
+    """
+    return KnownWords(Lexicon(SparkFiles.get(lexicon)).encoder(word_encoder(tokenizer_file)), KEPT_WORDS)
 
 
 @cache
@@ -161,7 +166,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for text in batch.column("text").to_pylist():
             seen.update(encoded(text).split())
-        if len(seen) > 500_000:
+        if len(seen) > KEPT_WORDS:
             yield flush()
     yield flush()
 
@@ -175,6 +180,7 @@ def build_lexicon(docs: DataFrame, tokenizer_file: str, size: int = LEXICON_WORD
     words = [bytes(r["word"]) for r in counts.orderBy(F.desc("n"), "word").limit(size).collect()]
     handle, path = tempfile.mkstemp(prefix="lexicon-", suffix=".bin")
     os.close(handle)
+    atexit.register(os.unlink, path)  # executors may fetch it as long as the session lives
     save_lexicon(path, words, WordEncoder(tokenizer_file).encode(words))
     docs.sparkSession.sparkContext.addFile(path)
     return os.path.basename(path)
