@@ -263,7 +263,7 @@ def run_merge(
     plan = load_plan(spark, location)
     full = plan.pairs() if kind == "pair" else plan.groups()
     unit = list(full.unit)
-    names = list(tables or list_shard_tables(spark, location))
+    names = list_shard_tables(spark, location) if tables is None else list(tables)
     done = read_manifests(spark, target, unit)
     published = done.select(*unit).distinct()
 
@@ -317,6 +317,8 @@ def merge_further_tables(spark: SparkSession, location: str, target: str | None
     table's greatest id (``rid`` where that is its key), NULL without one.
     """
     names = [t for t in list_shard_tables(spark, location) if t not in SHARD_TABLES]
+    if not names:
+        return spark.createDataFrame([], "primary_server int, secondary_server long, table_name string, policy string, rows_a long, rows_b long, rows_out long, greatest_id long")
     target = _target(spark, location, "further-tables", target)
     report, unit, greatest = run_merge(spark, location, target, tables=names).report, list(PAIR_UNIT), []
     for t in names:
