@@ -2,11 +2,11 @@
 
 1. Documents with equal shingle sets are one class; a class has one
    representative from here on.
-2. All sets are put in one order, rare shingles first. Two sets that link then
-   share one of their first shingles, as they differ in too few to avoid it.
-   Documents of similar size that share such a shingle are put into one block.
-   Passages that many documents have in common come late in the order and
-   seldom count.
+2. The values that shingles can have are split into groups. Sets that link differ
+   in so few shingles that they are equal in at least one group, and what a set
+   holds in a group makes a key. Documents with a common key are put into one
+   block. A passage that many documents have in common fills few groups, so it
+   seldom makes equal keys. Nothing about the whole corpus has to be known.
 3. Inside a block, a signature tree finds the pairs that link. Its nodes hold
    OR-combined bitmaps and size ranges of the sets below; two nodes are
    compared further only if sets under them could overlap enough.
@@ -14,19 +14,20 @@
 A large block is split into tiles. Each tile is compared with itself and with a
 few documents that all tiles get, which connects a group of near copies at a
 cost that grows with its size. Only documents left outside the block's main
-group are then compared with every tile. No pair is left out at any step.
+group are then compared with every tile. No pair is left out at any step, but for
+a chance of 1e-13 that two sets just similar enough have no key in common.
 """
 
 from __future__ import annotations
 
-import zlib
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,13 +35,13 @@ from shardmerge.llm.components import connected_components
 from shardmerge.llm.frames import map_rows, read_documents, saved
 from shardmerge.llm.words import encoded, mix, shingle_set, word_hashes
 
-COUNTER_BITS = 24  # log2 of the counters that shingles are ordered by
-COUNTER_PARTS = 64  # parts in which counters are added up
-CLASS_RATIO = 1.4  # sizes of one class differ by this factor at most
+SURE = 30  # minus the natural logarithm of the chance that linked sets share no key
+EQUAL = 0.7  # allows for groups that hold too little to make a key
+CLASS_RATIO = 1.6  # sizes of one class differ by this factor at most
 TILE = 1000  # documents of a large block compared in one task
 HUBS = 8  # documents of a large block that all its tiles get
 BITMAP_WORDS = 32  # 64-bit words of a set's bitmap
-LEAF = 8
+LEAF = 64
 BROADCAST_ROWS = 500_000
 BROADCAST_KEYS = 1_000_000  # shared shingles, of 16 bytes each
 
@@ -52,10 +53,6 @@ class Similarity:
     width: int = 5
     percent: int = 80
 
-    def prefix(self, size: int) -> int:
-        """How many first shingles of a set are enough to meet every linked set."""
-        return size - -(-self.percent * size // 100) + 1
-
     def links(self, overlap: int, a: int, b: int) -> bool:
         return 100 * overlap >= self.percent * (a + b - overlap)
 
@@ -64,25 +61,44 @@ class Similarity:
         return -(-self.percent * total // (100 + self.percent))
 
 
-def _size_classes(size: int, percent: int) -> np.ndarray:
-    """Classes of the set's own size up to that of the largest set it can link with."""
-    own, largest = np.log([size, size * 100 // percent]) // np.log(CLASS_RATIO)
-    return np.arange(own, largest + 1).astype(np.uint64)
-
+@cache
+def _splits(size: int, percent: int) -> list[tuple[int, int, int]]:
+    """How to split a set of ``size`` shingles: groups, bins in a group, repetitions.
 
-def routing_keys(shingles: np.ndarray, levels: np.ndarray, like: Similarity) -> np.ndarray:
-    """Keys of a set, at least one of which each linked set shares.
-
-    They combine its rarest shingles with classes of its size. ``levels`` tells,
-    by the top bits of a shingle, how often such shingles occur in all sets. One
-    that occurs once (level 0) is in no other set and is left out.
+    There is one split for each class of sizes that the larger of two linked sets
+    can have, so both sets use it. A group has about one shingle for each of its
+    bins, more in large sets, which have a fixed number of groups. Small sets have
+    few groups and are split repeatedly.
+    """
+    share = percent / 100
+    if share == 1:
+        return []  # only equal sets link
+    bins = max(1, int(math.log(0.4) / math.log(share)))
+    enough = math.ceil(SURE / -math.log1p(-EQUAL * share**bins))
+    own, largest = (math.floor(math.log(n) / math.log(CLASS_RATIO)) for n in (size, max(size, size * 100 // percent)))
+    counts = {max(2, min(enough, round(CLASS_RATIO ** (k + 1) / bins))) for k in range(own, largest + 1)}
+    return [(n, bins, -(-enough // n)) for n in sorted(counts)]
+
+
+def routing_keys(shingles: np.ndarray, like: Similarity) -> np.ndarray:
+    """Keys of a set, at least one of which each set that links with it shares.
+
+    A key is made of the least shingle in each bin of a group. Groups in which
+    fewer than half of the bins hold any are passed over, as unrelated sets could
+    be equal there.
     """
-    if not len(shingles):
-        return shingles
-    often = levels[shingles >> np.uint64(64 - COUNTER_BITS)]
-    first = np.lexsort((shingles, often))[: like.prefix(len(shingles))]
-    shared = shingles[first[often[first] > 0]]
-    return (shared ^ mix(_size_classes(len(shingles), like.percent) + np.uint64(1))[:, None]).ravel()
+    keys = [np.empty(0, np.uint64)]
+    for groups, bins, times in _splits(len(shingles), like.percent) if len(shingles) else []:
+        spread = np.arange(times, dtype=np.uint64)[:, None]
+        values = shingles[None] if times == 1 else np.sort(mix(shingles + spread), 1)
+        at = (((values >> np.uint64(32)) * np.uint64(groups * bins) >> np.uint64(32)) + spread * np.uint64(groups * bins)).ravel()
+        least = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
+        group = at[least] // np.uint64(bins)
+        start = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
+        full = 2 * np.diff(start, append=len(least)) >= bins
+        content = np.add.reduceat(mix(values.ravel()[least]), start)
+        keys.append(mix(content ^ mix(group[start] + np.uint64((groups << 20) + 1)))[full])
+    return np.concatenate(keys)
 
 
 class SignatureTree:
@@ -155,41 +171,11 @@ def _shingle_sets(texts: list[str | None], width: int) -> list[np.ndarray]:
     return [shingle_set(h, width) for h in word_hashes([encoded(t) for t in texts])]
 
 
-def _count_shingles(width: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        total = np.zeros(1 << COUNTER_BITS, np.uint32)
-        for batch in batches:
-            found = np.concatenate(_shingle_sets(batch.column("text").to_pylist(), width))
-            np.add.at(total, (found >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), np.uint32(1))
-        if total.any():
-            yield {"part": np.arange(COUNTER_PARTS), "counts": [zlib.compress(p.tobytes(), 1) for p in total.reshape(COUNTER_PARTS, -1)]}
-
-    return run
-
-
-def _add_counts(rows: pd.DataFrame) -> pd.DataFrame:
-    total = sum(np.frombuffer(zlib.decompress(c), np.uint32).astype(np.float64) for c in rows["counts"])
-    levels = np.minimum(1500 * np.log2(np.maximum(total, 1)), 65535).astype(np.uint16)
-    return pd.DataFrame({"part": rows["part"].iloc[:1], "levels": [levels.tobytes()]})
-
-
-def shingle_levels(docs: DataFrame, width: int) -> np.ndarray:
-    """How often shingles occur in all sets, on a log scale, by their top bits.
-
-    The result has a fixed size, 32 MB, whatever the number of documents.
-    """
-    counted = map_rows(docs.select("text"), _count_shingles(width), "part long, counts binary")
-    parts = counted.groupBy("part").applyInPandas(_add_counts, "part long, levels binary").collect()
-    if not parts:
-        return np.zeros(1 << COUNTER_BITS, np.uint16)
-    return np.concatenate([np.frombuffer(p.levels, np.uint16) for p in sorted(parts)])
-
-
-def _describe(like: Similarity, levels: Broadcast[np.ndarray]):
+def _describe(like: Similarity):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             sets = _shingle_sets(batch.column("text").to_pylist(), like.width)
-            keys = [routing_keys(s, levels.value, like).view(np.int64) for s in sets]
+            keys = [routing_keys(s, like).view(np.int64) for s in sets]
             ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             yield {
                 "doc_id": batch.column("doc_id"),
@@ -225,8 +211,7 @@ def near_copy_classes(docs: DataFrame, like: Similarity) -> DataFrame:
     returned once each and count as linked with one another if their texts are.
     """
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    levels = docs.sparkSession.sparkContext.broadcast(shingle_levels(docs, like.width))
-    described = saved(map_rows(docs, _describe(like, levels), "doc_id long, n_shingles long, print_a long, print_b long, keys array<long>"))
+    described = saved(map_rows(docs, _describe(like), "doc_id long, n_shingles long, print_a long, print_b long, keys array<long>"))
     alike = ["n_shingles", "print_a", "print_b"]
     filled = described.where("n_shingles > 0")
     copied = saved(filled.groupBy(*alike).agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("last")).where("least < last").drop("last"))

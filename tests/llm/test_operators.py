@@ -13,7 +13,7 @@ import pytest
 
 from shardmerge.llm import jaccard_join
 from shardmerge.llm.conversations import render_conversations
-from shardmerge.llm.jaccard_join import Similarity, drop_near_copies, near_copy_classes
+from shardmerge.llm.jaccard_join import Similarity, drop_near_copies, near_copy_classes, routing_keys
 from shardmerge.llm.language_model import END, score_texts
 from shardmerge.llm.lexicon import build_lexicon, decode_ids, encode_texts
 from shardmerge.llm.mixing import mixing_weights, rake
@@ -84,6 +84,26 @@ def test_near_copies_match_all_pairs(docs, texts, like):
     assert got == _classes_by_all_pairs(texts, like)
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90, 97])
+def test_sets_that_barely_link_share_a_key(percent):
+    """Random sets of 2 to 3,000 shingles, as different as links allow."""
+    rng, like = np.random.default_rng(percent), Similarity(5, percent)
+    for size in [*range(2, 60), *rng.integers(60, 3000, 150).tolist()]:
+        for grown in (False, True):
+            union = rng.integers(0, 2**64, size, np.uint64)
+            differ = size - -(-percent * size // 100)
+            one = np.sort(union[: size - (0 if grown else differ // 2)])
+            two = np.sort(union[differ if grown else differ - differ // 2 :])
+            assert differ == 0 or np.intersect1d(routing_keys(one, like), routing_keys(two, like)).size
+
+
+def test_keys_tell_sets_with_a_common_passage_apart():
+    rng, like = np.random.default_rng(1), Similarity(5, 80)
+    passage = rng.integers(0, 2**64, 60, np.uint64)
+    keys = [set(routing_keys(np.sort(np.append(passage, rng.integers(0, 2**64, 500, np.uint64))), like).tolist()) for _ in range(200)]
+    assert sum(bool(a & b) for i, a in enumerate(keys) for b in keys[:i]) < 200
+
+
 def test_large_blocks_are_compared_in_full(spark, monkeypatch):
     """Made-up texts that drift away from one another, in a block of many tiles."""
     monkeypatch.setattr(jaccard_join, "TILE", 8)
