@@ -154,17 +154,18 @@ class SignatureTree:
         return most >= like.least_overlap(one[1] + two[1])
 
     def _compare(self, one: tuple, two: tuple, like: Similarity, label: np.ndarray) -> None:
-        for i in range(*one):
-            near = np.arange(max(two[0], i + 1) if one == two else two[0], two[1])
-            most = np.bitwise_count(self.bits[i] & self.bits[near]).sum(1) + np.minimum(self.hidden[i], self.hidden[near])
-            need = -(-like.percent * (self.sizes[i] + self.sizes[near]) // (100 + like.percent))
-            for j in near[(most >= need) & (label[near] != label[i])].tolist():
-                if label[i] == label[j]:
-                    continue
-                small, large = sorted((self.sets[i], self.sets[j]), key=len)
-                at = np.minimum(np.searchsorted(large, small), len(large) - 1)
-                if like.links(int((large[at] == small).sum()), len(small), len(large)):
-                    label[label == label[j]] = label[i]
+        p, q = slice(*one), slice(*two)
+        most = np.bitwise_count(self.bits[p, None] & self.bits[None, q]).sum(2, dtype=np.int32)
+        most = most + np.minimum(self.hidden[p, None], self.hidden[None, q])
+        need = -(-like.percent * (self.sizes[p, None] + self.sizes[None, q]) // (100 + like.percent))
+        near = (most >= need) & (label[p, None] != label[None, q])
+        for i, j in (np.argwhere(np.triu(near, 1) if one == two else near) + [one[0], two[0]]).tolist():
+            if label[i] == label[j]:
+                continue
+            small, large = sorted((self.sets[i], self.sets[j]), key=len)
+            at = np.minimum(np.searchsorted(large, small), len(large) - 1)
+            if like.links(int((large[at] == small).sum()), len(small), len(large)):
+                label[label == label[j]] = label[i]
 
 
 def _shingle_sets(texts: list[str | None], width: int) -> list[np.ndarray]:
