@@ -14,7 +14,7 @@ import pytest
 from shardmerge.llm import jaccard_join
 from shardmerge.llm.conversations import render_conversations
 from shardmerge.llm.jaccard_join import Similarity, drop_near_copies, near_copy_classes, routing_keys
-from shardmerge.llm.language_model import END, score_texts
+from shardmerge.llm.language_model import END, _least_frequent, score_texts, train_spelling
 from shardmerge.llm.lexicon import build_lexicon, decode_ids, encode_texts
 from shardmerge.llm.mixing import mixing_weights, rake
 from shardmerge.llm.quality_grades import fit_ordinal, grade_documents, train_grades
@@ -170,6 +170,20 @@ def test_text_scores(docs, texts):
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_spelling_learns_from_every_word(spark):
+    """Made-up words; each has six digits and a closing space, of eight bits each."""
+    words = spark.range(30_000).select(F.expr("lpad(id, 6, '0')").cast("binary").alias("word"), F.lit(1).cast("long").alias("n"))
+    model = train_spelling(words)
+    assert model.refined.sum() == 30_000 * 7 * 8
+    assert model.log10([b"012345"])[0] > model.log10([b"xq%~zz"])[0] + 5
+
+
+def test_held_words_are_the_most_frequent(spark):
+    counts = spark.range(1, 101).select(F.col("id").alias("n"))
+    assert counts.where(F.col("n") >= _least_frequent(counts, 30)).count() in range(10, 31)
+    assert _least_frequent(counts, 100) == 1 and _least_frequent(counts.limit(0), 100) > 100
+
+
 def test_every_language_has_its_own_counts(spark):
     """Made-up texts in 12 languages without common words, the last five with fewer texts."""
     rng = random.Random(4)
