@@ -227,7 +227,8 @@ def _merge_units(spark: SparkSession, shards: Shards, todo: Membership, names: l
 
     accounts = table_accounts(shards, todo, names, options, merged=merged)
     keys_of = [(t, ("username", "server_id")) if t == "account" and options.tag_accounts else (t, k) for t, k in MERGED_KEYS]
-    conflicts = merged_key_conflicts(written, unit, keys_of).groupBy(*unit).agg(F.count(F.lit(1)).alias("conflicting_keys"))
+    keyed = sum(entries[t]["rows"] for t, _ in keys_of if t in entries)
+    conflicts = merged_key_conflicts(written, unit, keys_of, keyed).groupBy(*unit).agg(F.count(F.lit(1)).alias("conflicting_keys"))
     damaged = _damaged(written, {t: r.out for t, r in results.items()}, entries, unit)
     whole = Window.partitionBy(*unit)  # one row per table
     balanced = F.col("rows_in") - F.col("dropped") + F.col("generated") == F.col("rows_out")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shardmerge.functions.expressions import leading_integer, loose_name_key
 from shardmerge.functions.jsonarray import info_state
 from shardmerge.plans import database, groups
+from shardmerge.plans.reports import KEYS_A_TASK, merged_key_conflicts
 from shardmerge.plans.topology import MergePlan
 from tests.fixtures import build_location
 
@@ -62,3 +63,13 @@ def test_loose_names(spark, a, b, same):
 def test_long_numbers_and_wide_blanks(spark):
     row = spark.createDataFrame([("18446744073709551616", "　")], "n string, t string").select(leading_integer(F.col("n")).alias("n"), info_state(F.col("t")).alias("t")).first()
     assert (int(row["n"]), row["t"]) == (18446744073709551616, "blank")
+
+
+def test_keys_are_dealt_out_by_their_number(spark):
+    """Made-up rows: a few keys repeat, and tasks follow from the row count, in one shuffle."""
+    rows = spark.range(1000).selectExpr("cast(id % 2 as int) AS unit", "id % 990 AS id", "1 AS shard_id")
+    merged = {"wealth": rows, "tong": rows}
+    found = merged_key_conflicts(merged, ["unit"], rows=3 * KEYS_A_TASK)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "hashpartitioning(key_value" in plan and ", 4), REPARTITION_BY_NUM" in plan
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, merged_key_conflicts(merged, ["unit"]).collect())) and found.count() == 20
