@@ -11,6 +11,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
+from corpus_pipeline import tokenize
 from shardmerge.llm import jaccard_join
 from shardmerge.llm.conversations import render_conversations
 from shardmerge.llm.jaccard_join import Similarity, drop_near_copies, near_copy_classes, routing_keys
@@ -148,6 +149,13 @@ def test_ids_and_decoded_text_are_the_librarys(docs, texts, tokenizer):
     assert {r["doc_id"]: r["decoded"] for r in rows} == {i: library.decode(ids, skip_special_tokens=False) for i, ids in enumerate(want)}
 
 
+def test_tokenizing_needs_one_python_worker_a_task(spark, docs, texts, tokenizer):
+    found = tokenize(spark, docs, "")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+    assert {r["doc_id"]: r["ids"] for r in found.collect()} == dict(enumerate(_library_ids(tokenizer, texts)))
+
+
 def test_token_files_hold_every_id_in_order(docs, texts, tokenizer, tmp_path):
     shards = write_token_files(docs, str(tmp_path / "tokens"), tokenizer)
     got, start, want = sorted(tuple(r) for r in read_token_files(shards, str(tmp_path / "tokens")).collect()), 0, []
