@@ -213,15 +213,16 @@ def near_copy_classes(docs: DataFrame, like: Similarity) -> DataFrame:
     """
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     described = saved(map_rows(docs, _describe(like), "doc_id long, n_shingles long, print_a long, print_b long, keys array<long>"))
+    total, n_keys = described.agg(F.count("*"), F.coalesce(F.sum(F.size("keys")), F.lit(0))).first()
     alike = ["n_shingles", "print_a", "print_b"]
     filled = described.where("n_shingles > 0")
-    copied = saved(filled.groupBy(*alike).agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("last")).where("least < last").drop("last"))
+    copied = saved(filled.groupBy(*alike).agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("last")).where("least < last").drop("last"), total)
     copied = F.broadcast(copied) if copied.count() <= BROADCAST_ROWS else copied
     keys = filled.groupBy(*alike).agg(F.min("doc_id").alias("u"), F.first("keys").alias("keys")).select("u", F.explode("keys").alias("key"))
-    leaders = saved(keys.groupBy("key").agg(F.min("u").alias("v"), F.max("u").alias("last")).where("v < last").select("key", "v"))
+    leaders = saved(keys.groupBy("key").agg(F.min("u").alias("v"), F.max("u").alias("last")).where("v < last").select("key", "v"), n_keys)
     leaders = F.broadcast(leaders) if leaders.count() <= BROADCAST_KEYS else leaders
-    blocks = connected_components(keys.join(leaders, "key").where("u <> v").select("u", "v").distinct())
-    linked = connected_components(_links(docs, saved(blocks), like))
+    blocks = connected_components(keys.join(leaders, "key").where("u <> v").select("u", "v").distinct(), n_keys)
+    linked = connected_components(_links(docs, saved(blocks, total), like), total)
     members = described.select("doc_id", *alike).join(copied, alike, "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("first"))
     members = members.join(linked, F.col("first") == F.col("node"), "left")
     return members.select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
@@ -231,7 +232,7 @@ def _links(docs: DataFrame, blocks: DataFrame, like: Similarity) -> DataFrame:
     """Edges that connect what links connect, from comparing the sets of each block."""
     total = blocks.count()
     sizes = blocks.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
-    nodes = saved(blocks.join(sizes, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("block"), "tiles"))
+    nodes = saved(blocks.join(sizes, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("block"), "tiles"), total)
     hashed = F.xxhash64("doc_id")
     small = nodes.where("tiles = 1").select("doc_id", "block", F.pmod(F.xxhash64("block"), F.lit(total // (TILE // 4) + 1)).alias("a"), F.lit(-1).alias("b"))
     large = nodes.where("tiles > 1")
@@ -239,22 +240,22 @@ def _links(docs: DataFrame, blocks: DataFrame, like: Similarity) -> DataFrame:
     hubs = large.groupBy("block", "tiles", F.pmod(hashed, F.lit(HUBS))).agg(F.min("doc_id").alias("doc_id"))
     hubs = hubs.select("doc_id", "block", F.col("block").alias("a"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("b"))
     alone = small.union(own.union(hubs).distinct()).withColumns({"c": F.lit(0), "known": F.col("doc_id")})
-    edges = saved(_compared(docs, alone, like))
+    edges = saved(_compared(docs, alone, like, total).distinct(), total)
     if large.isEmpty():
         return edges
-    groups = connected_components(edges)
-    large = saved(large.join(groups, F.col("doc_id") == F.col("node"), "left").select("doc_id", "block", "tiles", F.coalesce("component", "doc_id").alias("known")))
+    groups = connected_components(edges, total)
+    large = saved(large.join(groups, F.col("doc_id") == F.col("node"), "left").select("doc_id", "block", "tiles", F.coalesce("component", "doc_id").alias("known")), total)
     main = large.groupBy("block", "known").count().groupBy("block").agg(F.max_by("known", "count").alias("main"), F.sum("count").alias("all"), F.max("count").alias("most"))
     open_blocks = main.where("all > most").select("block", "main", F.ceil((F.col("all") - F.col("most")) / TILE).cast("int").alias("rests"))
     large = large.join(open_blocks, "block")
     every = large.select("doc_id", "block", F.pmod(hashed, "tiles").cast("int").alias("b"), F.explode(F.sequence(F.lit(0), F.col("rests") - 1)).alias("c"), "known")
     rest = large.where("known <> main").select("doc_id", "block", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("b"), F.pmod(hashed, "rests").cast("int").alias("c"), "known")
-    return edges.union(_compared(docs, every.union(rest).distinct().withColumn("a", F.col("block")), like))
+    return edges.union(_compared(docs, every.union(rest).distinct().withColumn("a", F.col("block")), like, total))
 
 
-def _compared(docs: DataFrame, placed: DataFrame, like: Similarity) -> DataFrame:
+def _compared(docs: DataFrame, placed: DataFrame, like: Similarity, most: int) -> DataFrame:
     """Edges between documents placed in the same task (a, b, c) and block."""
-    placed = saved(placed)
+    placed = saved(placed, most)
     side = F.broadcast(placed) if placed.count() <= BROADCAST_ROWS else placed
     return docs.join(side, "doc_id").groupBy("a", "b", "c").applyInPandas(_link_tile(like), "u long, v long")
 

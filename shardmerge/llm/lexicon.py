@@ -18,6 +18,7 @@ from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,8 @@ from shardmerge.llm.frames import add_struct, map_rows, read_documents
 from shardmerge.llm.words import encoded
 
 LEXICON_WORDS = 1 << 16
-KEPT_WORDS = 150_000  # by a worker, in memory
+COUNTED_WORDS = 150_000  # by a task, before it passes the counts on
+KEPT_WORDS = 60_000  # by a worker, in memory
 MAX_BYTES = 40  # longer words are merged afresh
 
 
@@ -143,7 +145,7 @@ def lexicon_words(lexicon: str, tokenizer_file: str) -> KnownWords:
 
 
 @cache
-def vocabulary(tokenizer_file: str) -> list[str]:
+def vocabulary(tokenizer_file: str) -> pa.StringArray:
     """Each id's token; gaps are empty."""
     from tokenizers import Tokenizer
 
@@ -151,7 +153,7 @@ def vocabulary(tokenizer_file: str) -> list[str]:
     tokens = [""] * (max(by_token.values(), default=-1) + 1)
     for token, i in by_token.items():
         tokens[i] = token
-    return tokens
+    return pa.array(tokens, pa.string())
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -166,7 +168,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for text in batch.column("text").to_pylist():
             seen.update(encoded(text).split())
-        if len(seen) > KEPT_WORDS:
+        if len(seen) > COUNTED_WORDS:
             yield flush()
     yield flush()
 
@@ -212,13 +214,12 @@ def decode_ids(rows: DataFrame, tokenizer_file: str, ids: str = "ids", name: str
     """
 
     def decode(slices: Iterator[pa.StructArray]) -> Iterator[dict]:
-        token = vocabulary(tokenizer_file).__getitem__
+        tokens = vocabulary(tokenizer_file)
         for struct in slices:
             lists = struct.field(ids)
-            flat = lists.flatten().to_numpy(zero_copy_only=False).tolist()
-            ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
-            gone = lists.is_null().to_pylist()
-            yield {"text": [None if g else " ".join(map(token, flat[a:b])) for a, b, g in zip([0, *ends], ends, gone, strict=False)]}
+            ends = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()]).astype(np.int32)
+            texts = pc.binary_join(pa.ListArray.from_arrays(ends, tokens.take(lists.flatten())), " ")
+            yield {"text": pc.if_else(lists.is_null(), None, texts)}
 
     return add_struct(rows, name, decode, "text string").withColumn(name, F.col(f"`{name}`.text"))
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,7 +85,7 @@ def mixing_weights(docs: DataFrame, by: dict[str, Column], targets: dict[str, di
     cells["_weight"] = rake(counts, list(members), list(shares))
     cells["_chance"] = calibrated(cells["_weight"].to_numpy(), counts, keep)
     spark = docs.sparkSession
-    table = spark.createDataFrame(cells.drop(columns="tokens"), ", ".join([*(f"{k} string" for k in keys), "_weight double", "_chance double"]))
+    table = spark.createDataFrame(pa.Table.from_pandas(cells.drop(columns="tokens"), preserve_index=False), ", ".join([*(f"{k} string" for k in keys), "_weight double", "_chance double"]))
     draw = F.pmod(F.xxhash64("_row.text", "_row.doc_id"), F.lit(1 << 30)) / float(1 << 30)
     mixed = counted.join(F.broadcast(table), keys)  # at most MAX_CELLS rows
     kept = [F.col(f"_row.`{c}`") for c in docs.columns if c.lower() != "mix"]

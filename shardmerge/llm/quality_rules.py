@@ -131,18 +131,18 @@ def _chi_square(d: int, z: float) -> float:
     return d * (1 - 2 / (9 * d) + z * (2 / (9 * d)) ** 0.5) ** 3
 
 
-def _nearest(rows: DataFrame, distance: str, share: float) -> DataFrame:
-    cuts = rows.groupBy("_group", "_start").agg(F.percentile_approx(distance, share, 1000).alias("_cut"))
-    return rows.join(cuts, ["_group", "_start"]).where(F.col(distance) <= F.col("_cut"))
+def _sent(groups: DataFrame, n: int) -> DataFrame:
+    """A table of ``n`` groups, sent to all tasks if it is small, so that the rows joined with it stay spread out."""
+    return F.broadcast(groups) if n <= BROADCAST_GROUPS else groups
 
 
-def _nearest(rows: DataFrame, distance: str, share: float) -> DataFrame:
+def _nearest(rows: DataFrame, distance: str, share: float, n: int) -> DataFrame:
     cuts = rows.groupBy("_group", "_start").agg(F.percentile_approx(distance, share, 1000).alias("_cut"))
-    return rows.join(cuts, ["_group", "_start"]).where(F.col(distance) <= F.col("_cut"))
+    return rows.join(_sent(cuts, n), ["_group", "_start"]).where(F.col(distance) <= F.col("_cut"))
 
 
-def robust_estimates(stats: DataFrame) -> DataFrame:
-    """The MCD estimate of every ``_group``: its centre, whitening matrix and scale.
+def robust_estimates(stats: DataFrame, n: int) -> DataFrame:
+    """The MCD estimate of each of about ``n`` groups: its centre, whitening matrix and scale.
 
     Concentration starts from the rows nearest the medians, once by Euclidean
     distance and once by greatest deviation; the smaller determinant wins.
@@ -150,14 +150,14 @@ def robust_estimates(stats: DataFrame) -> DataFrame:
     medians = stats.groupBy("_group").agg(*[F.expr(f"percentile_approx({a}, 0.5, 1000) AS med_{a}") for a in FEATURES])
     off = [f"abs({a} - med_{a}) / {floor}" for a, floor in FEATURES.items()]
     euclidean, greatest = " + ".join(f"power({x}, 2)" for x in off), f"greatest({', '.join(off)})"
-    started = stats.join(medians, "_group").select("_group", *FEATURES, F.expr(f"posexplode(array({euclidean}, {greatest})) AS (_start, _d)"))
-    found = saved(_moments(_nearest(started, "_d", 0.5)))
+    started = stats.join(_sent(medians, n), "_group").select("_group", *FEATURES, F.expr(f"posexplode(array({euclidean}, {greatest})) AS (_start, _d)"))
+    found = saved(_moments(_nearest(started, "_d", 0.5, n)), n)
     distance = F.expr(_distance_sql())
     for _ in range(STEPS):
-        found = saved(_moments(_nearest(stats.join(found, "_group").withColumn("_d", distance), "_d", SUBSET)))
+        found = saved(_moments(_nearest(stats.join(_sent(found, n), "_group").withColumn("_d", distance), "_d", SUBSET, n)), n)
     best = found.groupBy("_group").agg(F.expr("min_by(struct(centre, whiten), struct(log_det, _start)) AS _e")).select("_group", "_e.*")
-    scale = stats.join(best, "_group").withColumn("_d", distance).groupBy("_group").agg(F.percentile_approx("_d", 0.5, 1000).alias("_half"), F.count("*").alias("_n"))
-    return saved(best.join(scale, "_group").withColumn("scale", F.greatest(F.col("_half") / _chi_square(len(FEATURES), 0.0), F.lit(1.0))))
+    scale = stats.join(_sent(best, n), "_group").withColumn("_d", distance).groupBy("_group").agg(F.percentile_approx("_d", 0.5, 1000).alias("_half"), F.count("*").alias("_n"))
+    return saved(best.join(scale, "_group").withColumn("scale", F.greatest(F.col("_half") / _chi_square(len(FEATURES), 0.0), F.lit(1.0))), n)
 
 
 def _groups(stats: DataFrame, ordinary: Column) -> DataFrame:
@@ -166,14 +166,14 @@ def _groups(stats: DataFrame, ordinary: Column) -> DataFrame:
     Only ``ordinary`` rows count. A language is estimated from all its sources,
     and only if one of them needs it; so is the whole table.
     """
-    sources = saved(stats.groupBy("_key", "_lang").agg(F.count_if(ordinary).alias("n")))
+    sources = saved(stats.groupBy("_key", "_lang").agg(F.count_if(ordinary).alias("n")), stats.count())
     languages = sources.groupBy("_lang").agg(F.sum("n").alias("n_lang"), F.min("n").alias("least"))
     whole = languages.agg(F.min("n_lang").alias("least_lang"))
     own, language, everything = F.concat(F.lit("source "), "_key"), F.concat(F.lit("language "), "_lang"), F.lit("all")
     large, large_language = F.col("n") >= MIN_GROUP, F.col("n_lang") >= MIN_GROUP
     serves = F.array_compact(F.array(F.when(large, own), F.when(large_language & (F.col("least") < MIN_GROUP), language), F.when(F.col("least_lang") < MIN_GROUP, everything)))
     group = F.when(large, own).when(large_language, language).otherwise(everything)
-    return saved(sources.join(languages, "_lang").crossJoin(F.broadcast(whole)).select("_key", group.alias("_group"), serves.alias("_serves")))
+    return saved(sources.join(languages, "_lang").crossJoin(F.broadcast(whole)).select("_key", group.alias("_group"), serves.alias("_serves")), sources.count())
 
 
 def judge_quality(docs: DataFrame, cut: float = CUT) -> DataFrame:
@@ -195,12 +195,12 @@ def judge_quality(docs: DataFrame, cut: float = CUT) -> DataFrame:
     stats = saved(measured.select(group.alias("_key"), F.to_json(F.struct(F.col("lang").alias("l"))).alias("_lang"), "quality.*"))
     ordinary = (F.col("n_words") >= 10) & (F.col("n_repeat_words") * 5 <= F.col("n_words"))
     groups = _groups(stats, ordinary)
-    found = robust_estimates(stats.where(ordinary).join(groups, "_key").select(F.explode("_serves").alias("_group"), *FEATURES))
-    limits = saved(groups.join(found.where(F.col("_n") >= MIN_GROUP), "_group").select("_key", "centre", "whiten", "scale"))
-    limits = F.broadcast(limits) if limits.count() <= BROADCAST_GROUPS else limits
+    n = groups.count()
+    found = robust_estimates(stats.where(ordinary).join(_sent(groups, n), "_key").select(F.explode("_serves").alias("_group"), *FEATURES), n)
+    limits = saved(groups.join(found.where(F.col("_n") >= MIN_GROUP), "_group").select("_key", "centre", "whiten", "scale"), n)
     keep = [F.col(f"_d.`{c}`") for c in docs.columns if c.lower() != "quality"]
     row = F.struct(*[F.col(f"`{c}`") for c in measured.columns]).alias("_d")
-    judged = measured.select(group.alias("_key"), row, "quality.*").join(limits, "_key", "left")
+    judged = measured.select(group.alias("_key"), row, "quality.*").join(_sent(limits, n), "_key", "left")
     failed = (F.col("n_words") < 10) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 20)
     distance = F.expr(_distance_sql()) / F.col("scale")
     kept = ~failed & F.coalesce(distance <= _chi_square(len(FEATURES), cut), F.lit(True))

@@ -153,7 +153,7 @@ def learn_lexicon(sample: DataFrame) -> frozenset[str]:
     counts = map_rows(sample, _count_units, "unit string, clean long, toxic long").groupBy("unit").agg(F.sum("clean").alias("c"), F.sum("toxic").alias("t"))
     both, share = F.col("c") + F.col("t"), toxic / (toxic + clean)
     evidence = 2 * (F.col("t") * F.log(F.col("t") / (both * share)) + F.when(F.col("c") > 0, F.col("c") * F.log(F.col("c") / (both * (1 - share)))).otherwise(0.0))
-    tested = saved(counts.where("t >= 3"))  # the ratio says little about fewer
+    tested = saved(counts.where("t >= 3"), totals["n"])  # the ratio says little about fewer
     least = max(MIN_EVIDENCE, 2 * math.log(max(tested.count(), 1)))  # chance exceeds 2 ln n in less than one of n tests
     marked = tested.where(F.col("t") * clean > 20 * F.col("c") * toxic).where(evidence >= least)
     return frozenset([r["unit"] for r in marked.orderBy(evidence.desc(), "unit").select("unit").limit(MAX_LEXICON).collect()]) | frozenset(SEED_WORDS)
