@@ -199,9 +199,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, lexicon: str, name: str =
     def encode(slices: Iterator[pa.StructArray]) -> Iterator[dict]:
         words = lexicon_words(lexicon, tokenizer_file)
         for rows in slices:
-            coded = words.ids([encoded(t).split() for t in rows.field("text").to_pylist()])
-            ends = np.cumsum([0, *(len(c) // 4 for c in coded)]).astype(np.int32)
-            yield {"ids": pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(coded), "<i4")), type=pa.list_(pa.field("element", pa.int32())))}
+            ids, ends = words.ids(rows.field("text"))
+            yield {"ids": pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(ids.view("<i4")), type=pa.list_(pa.field("element", pa.int32())))}
 
     return add_struct(docs, name, encode, "ids array<int>").withColumn(name, F.col(f"`{name}`.ids"))
 

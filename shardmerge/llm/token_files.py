@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 
 from shardmerge.llm.bpe import known_words, word_encoder
 from shardmerge.llm.frames import map_rows, read_documents, saved
-from shardmerge.llm.words import encoded
 from shardmerge.session import shared_dir
 
 END_ID = 1
@@ -70,19 +69,18 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     doc_id are left out, as they have no place in the order. Repeated ids are
     each written, ordered by text.
     """
-    end = np.array([end_id], "<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         words, parts, lengths, keys = known_words(tokenizer_file), [], [0], []
+        kind = "<u2" if max(word_encoder(tokenizer_file).tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else "<u4"
         for batch in batches:
-            coded = words.ids([encoded(t).split() for t in batch.column("text").to_pylist()])
-            lengths += [len(c) // 4 + 1 for c in coded]
-            parts += [x for c in coded for x in (c, end)]
+            ids, ends = words.ids(batch.column("text"))
+            lengths += (np.diff(ends) + 1).tolist()
+            parts.append(np.insert(ids.astype(kind), ends[1:], end_id).tobytes())
             keys += batch.column("doc_id").to_pylist()
         if keys:
-            kind = "<u2" if max(word_encoder(tokenizer_file).tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else "<u4"
             shard, offsets = TaskContext.get().partitionId(), np.cumsum(lengths)
-            _write(f"{folder}/ids-{shard:06d}.bin", np.frombuffer(b"".join(parts), "<u4").astype(kind).tobytes())
+            _write(f"{folder}/ids-{shard:06d}.bin", b"".join(parts))
             _write(f"{folder}/offsets-{shard:06d}.bin", offsets.astype("<u8").tobytes())
             _write(f"{folder}/docs-{shard:06d}.bin", np.array(keys, "<i8").tobytes())
             yield {"shard": [shard], "n_docs": [len(keys)], "n_tokens": [int(offsets[-1])]}

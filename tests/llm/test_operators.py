@@ -6,6 +6,7 @@ import math
 import os
 import random
 from collections import Counter
+from time import process_time
 from zlib import crc32
 
 import numpy as np
@@ -13,6 +14,7 @@ import pytest
 
 from corpus_pipeline import tokenize
 from shardmerge.llm import jaccard_join
+from shardmerge.llm.bpe import word_encoder
 from shardmerge.llm.conversations import render_conversations
 from shardmerge.llm.jaccard_join import Similarity, drop_near_copies, near_copy_classes, routing_keys
 from shardmerge.llm.language_model import END, _least_frequent, score_texts, train_spelling
@@ -149,6 +151,26 @@ def test_ids_and_decoded_text_are_the_librarys(docs, texts, tokenizer):
     assert {r["doc_id"]: r["decoded"] for r in rows} == {i: library.decode(ids, skip_special_tokens=False) for i, ids in enumerate(want)}
 
 
+def test_new_words_have_the_librarys_ids(tokenizer):
+    """Made-up words of signs, short forms, accents and other scripts."""
+    rng, letters = random.Random(6), "abstmdrevlSTMDREVL'''''.,-<|>019_éÉßÿ×÷Àªµ漢\u0301\u00a0İ\x1c\x7f’🙂٣"
+    new = ["".join(rng.choices(letters[: rng.choice([35, 41, 99])], k=rng.choice([1, 2, 4, 9, 30, 64, 65]))) for _ in range(20_000)]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in word_encoder(tokenizer).encode([w.encode() for w in new])] == _library_ids(tokenizer, new)
+
+
+def test_new_words_take_about_half_the_librarys_time_at_most(tokenizer):
+    """Made-up words, none of them met before."""
+    rng, encoder, shares = random.Random(7), word_encoder(tokenizer), []
+    for _ in range(7):
+        new = ["".join(rng.choices("etaoinshrdlucmfw", k=rng.randint(4, 14))) for _ in range(20_000)]
+        packed, start = [w.encode() for w in new], process_time()
+        encoder.encode(packed)
+        middle = process_time()
+        encoder.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        shares.append((middle - start) / (process_time() - middle))
+    assert min(shares) < 0.55
+
+
 def test_tokenizing_needs_one_python_worker_a_task(spark, docs, texts, tokenizer):
     found = tokenize(spark, docs, "")
     plan = found._jdf.queryExecution().executedPlan().toString()
